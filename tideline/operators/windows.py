@@ -73,13 +73,12 @@ def cumulate(df: DataFrame, keys: Sequence[str], t_ms: Column, step_ms: int, max
                .withColumn("window_end", F.timestamp_millis("_we")).drop("_ws", "_we"))
 
 
-def sessions(df: DataFrame, keys: Sequence[str], t: str, gap: int, tiebreak: str,
-             aggs: Sequence[AggSpec], width: int | None = None) -> DataFrame:
-    """Per key, runs of rows whose successive times differ by at most ``gap``.
+def session_ids(df: DataFrame, keys: Sequence[str], t: str, gap: int, tiebreak: str,
+                width: int | None = None) -> DataFrame:
+    """Add ``_sess``: the time of the first row of the row's session, where a row
+    more than ``gap`` after the previous row of its key starts a new session.
 
-    Returns one row per session with ``session_first`` and ``session_last``
-    (times of its first and last row) and the aggregates.  Computed with two
-    bucketed running passes instead of one sort per key, so a hot key is
+    Two bucketed running passes instead of one sort per key, so a hot key is
     split across tasks.
     """
     if width is None:
@@ -90,6 +89,17 @@ def sessions(df: DataFrame, keys: Sequence[str], t: str, gap: int, tiebreak: str
     starts = prev.withColumn("_start", F.when(F.col("_prev_t").isNull() | (F.col(t) - F.col("_prev_t") > gap),
                                               F.col(t)))
     sess = running(starts, keys, order, [("_sess", "max", F.col("_start"))])
+    return sess.drop("_prev_t", "_start", "_bk")
+
+
+def sessions(df: DataFrame, keys: Sequence[str], t: str, gap: int, tiebreak: str,
+             aggs: Sequence[AggSpec], width: int | None = None) -> DataFrame:
+    """Per key, runs of rows whose successive times differ by at most ``gap``.
+
+    Returns one row per session with ``session_first`` and ``session_last``
+    (times of its first and last row) and the aggregates.
+    """
+    sess = session_ids(df, keys, t, gap, tiebreak, width)
     out = sess.groupBy(*keys, "_sess").agg(F.max(t).alias("session_last"),
                                           *[_partial(k, e).alias(n) for n, k, e in aggs])
     return out.withColumnRenamed("_sess", "session_first")
