@@ -50,7 +50,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def read_stream(spark: SparkSession, tables_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
     """Read the same log as a stream of its files (replay of stored history)."""
-    reader = spark.readStream.schema(SCHEMAS[name]).format("parquet")
+    reader = spark.readStream.schema(SCHEMAS[name]).format("parquet") \
+        .option("pathGlobFilter", f"{name}.parquet")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.load(table_path(tables_dir, name))
+    return reader.load(tables_dir)
