@@ -79,15 +79,17 @@ FROM behaviors WHERE behavior = 'pv' GROUP BY ALL
 """
 
 
-def hourly_unique_visitors_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.004) -> DataFrame:
-    """Approximate distinct page-viewing users per hour with a HyperLogLog++ sketch.
+def hourly_unique_visitors_approx(spark: SparkSession, tables_dir: str, lg_k: int = 16) -> DataFrame:
+    """Approximate distinct page-viewing users per hour with a HyperLogLog sketch.
 
-    Each hour keeps one fixed-size sketch (about 2**17 six-bit registers for
-    the default error), independent of row order and duplicates.
+    Each hour keeps one sketch of 2**lg_k registers (tens of kilobytes),
+    merged across tasks; the relative standard error is about
+    1.04 / sqrt(2**lg_k), 0.4% for the default, and the estimate does not
+    depend on row order or duplicates.
     """
     pv = page_view_rows(behaviors(spark, tables_dir))
     ws = (F.col("ts") - F.pmod("ts", F.lit(3600))).alias("_ws")
-    out = pv.groupBy(ws).agg(F.approx_count_distinct("user_id", rsd).alias("uv_approx"))
+    out = pv.groupBy(ws).agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).alias("uv_approx"))
     return out.select(F.timestamp_seconds("_ws").alias("window_start"),
                       F.timestamp_seconds(F.col("_ws") + 3600).alias("window_end"),
                       F.greatest(F.col("uv_approx"), F.lit(1)).cast("long").alias("uv_approx"))
