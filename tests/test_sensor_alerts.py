@@ -102,3 +102,11 @@ def test_delayed_alert_edge_cases(spark, tmp_path):
     df = spark.createDataFrame(rows, "id string, ts long, seq long, vc int")
     got = sorted(tuple(r) for r in delayed_alerts(df, "id", "ts", "seq", 5000).collect())
     assert got == [("s", 25000, 8), ("s", 35000, 12), ("t", 5001, 14)]
+
+
+@pytest.mark.parametrize("width", [5001, 7919, 60000])
+def test_delayed_alert_any_bucket_width(spark, sf001, width):
+    from tideline.operators.alerts import delayed_alerts
+    r = spark.read.parquet(os.path.join(sf001, "sensor_readings.parquet"))
+    got = rows_of_spark(delayed_alerts(r, "id", "ts", "seq", 5000, width=width))
+    assert_same(got, delayed_reference(_rows(sf001, "ts"), 5000))

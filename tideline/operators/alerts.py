@@ -1,11 +1,11 @@
 """Timer-driven alerts per key: delayed alerts with cancellation and sustained rises.
 
-These are sequential state machines.  A key's timeline is first cut at
-*reset points*: a row arriving more than the timer horizon after the
-previous row finds every earlier timer already fired, so the state there is
-known without looking back.  Reset points are found with bucketed running
-aggregates; each (key, segment) is then scanned in order by a vectorised
-pandas function, and different segments of one hot key run in parallel.
+These are sequential state machines, scanned in order by a pandas function
+per group of rows.  Delayed alerts only look ``delay`` back and ahead, so
+each (key, time bucket) is scanned with that much context from its
+neighbours.  Sustained rises can carry state arbitrarily far, so a key's
+timeline is cut only at *reset points*: a row arriving more than the hold
+time after the previous row finds every earlier timer fired.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideline.operators.windows import session_ids
+from tideline.plans.ordered import BUCKET, choose_width, with_time_context
 
 ALERT_SCHEMA = "id string, alert_ts long, arm_seq long"
 
@@ -32,28 +33,28 @@ def _alerts(key: str, fired: list[tuple[int, int]]) -> pd.DataFrame:
 def _delayed_scan(delay: int, high: int, low: int):
     def scan(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["_clock", "seq"], kind="stable")
-        clock = pdf["_clock"].to_numpy(np.int64)
-        seqs = pdf["seq"].to_numpy(np.int64)
-        vcs = pdf["vc"].to_numpy(np.int64)
         key = pdf["id"].iloc[0]
-        pending: deque[tuple[int, int]] = deque()   # (due, arm_seq), dues rising
+        pending: deque[tuple[int, int, bool]] = deque()   # (due, arm_seq, owned), dues rising
         fired: list[tuple[int, int]] = []
-        for c, s, v in zip(clock.tolist(), seqs.tolist(), vcs.tolist()):
+        for c, s, v, own in zip(pdf["_clock"].tolist(), pdf["seq"].tolist(), pdf["vc"].tolist(),
+                                (pdf["_role"] == "own").tolist()):
             while pending and pending[0][0] < c:
-                fired.append(pending.popleft())
+                due, arm, owned = pending.popleft()
+                if owned:
+                    fired.append((due, arm))
             if v > high:
                 due = c + delay
                 if not (pending and pending[-1][0] == due):
-                    pending.append((due, s))
+                    pending.append((due, s, own))
             elif v <= low and pending:
                 pending.pop()
-        fired.extend(pending)
+        fired.extend((due, arm) for due, arm, owned in pending if owned)
         return _alerts(key, fired)
     return scan
 
 
 def delayed_alerts(df: DataFrame, key: str, clock: str, tiebreak: str, delay: int, high: int = 30,
-                   low: int = 10) -> DataFrame:
+                   low: int = 10, width: int | None = None) -> DataFrame:
     """A reading above ``high`` arms an alert due ``delay`` later (arms with the same
     due merge); a reading at or below ``low`` cancels the most recently armed alert
     still pending at its time.  Alerts not cancelled fire at their due time.
@@ -61,12 +62,19 @@ def delayed_alerts(df: DataFrame, key: str, clock: str, tiebreak: str, delay: in
     ``clock`` is an integer time column that never decreases in (``clock``,
     ``tiebreak``) order: event time, or arrival time for processing-time
     alerts.  Rows with a null level are ignored.
+
+    Exact per (key, time bucket): cancels pop the newest pending alert, so the
+    pending alerts at a bucket's start depend only on rows in the ``delay``
+    before it, and an alert's fate only on rows up to its due time.  Each
+    bucket is scanned with those rows as context and reports the alerts
+    armed inside it, so a busy key is spread over many tasks.
     """
     rows = df.where(F.col("vc").isNotNull()).select(F.col(key).alias("id"), F.col(clock).alias("_clock"),
                                                     F.col(tiebreak).alias("seq"), "vc")
-    seg = session_ids(rows, ["id"], "_clock", delay, "seq")
-    return seg.select("id", "_sess", "_clock", "seq", "vc").groupBy("id", "_sess").applyInPandas(
-        _delayed_scan(delay, high, low), ALERT_SCHEMA)
+    if width is None:
+        width = choose_width(rows, "_clock", minimum=delay + 1)
+    ctx = with_time_context(rows, "_clock", width, delay, delay + 1)
+    return ctx.groupBy("id", BUCKET).applyInPandas(_delayed_scan(delay, high, low), ALERT_SCHEMA)
 
 
 def _rise_scan(hold: int):

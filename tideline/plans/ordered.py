@@ -211,6 +211,26 @@ def with_time_halo(df: DataFrame, time_col: str, width: int, reach: int, bucket:
     return base.unionByName(copies)
 
 
+def with_time_context(df: DataFrame, time_col: str, width: int, before: int, after: int,
+                      bucket: str = BUCKET, role: str = "_role") -> DataFrame:
+    """Bucket rows by time and copy context rows into neighbouring buckets.
+
+    Every row appears once in its own bucket (``role`` = ``own``).  Rows within
+    ``before`` of the next bucket's start are copied there as ``before`` context;
+    rows within ``after`` of their bucket's start are copied into the previous
+    bucket as ``after`` context.  ``width`` must be at least both reaches, so a
+    row has at most three copies.
+    """
+    width = max(width, before, after, 1)
+    own = df.withColumn(bucket, bucket_of(time_col, width)).withColumn(role, F.lit("own"))
+    start = F.col(bucket) * F.lit(width)
+    pre = own.where(start + F.lit(width) - F.col(time_col) <= F.lit(before)) \
+        .withColumn(bucket, F.col(bucket) + 1).withColumn(role, F.lit("before"))
+    post = own.where(F.col(time_col) - start < F.lit(after)) \
+        .withColumn(bucket, F.col(bucket) - 1).withColumn(role, F.lit("after"))
+    return own.unionByName(pre).unionByName(post)
+
+
 def sum_or_null(e: Column) -> Column:
     """sum() of a nullable integer as a 64-bit value, null when all are null."""
     return F.sum(e.cast("long"))
