@@ -110,3 +110,21 @@ def test_delayed_alert_any_bucket_width(spark, sf001, width):
     r = spark.read.parquet(os.path.join(sf001, "sensor_readings.parquet"))
     got = rows_of_spark(delayed_alerts(r, "id", "ts", "seq", 5000, width=width))
     assert_same(got, delayed_reference(_rows(sf001, "ts"), 5000))
+
+
+@pytest.mark.parametrize("width", [5001, 7919, 60000])
+def test_sustained_rise_any_bucket_width(spark, sf001, width):
+    from tideline.operators.alerts import sustained_rises
+    r = spark.read.parquet(os.path.join(sf001, "sensor_readings.parquet"))
+    got = rows_of_spark(sustained_rises(r, "id", "ts", "seq", 5000, width=width))
+    assert_same(got, rise_reference(_rows(sf001, "ts"), 5000))
+
+
+def test_sustained_rise_without_drops_falls_back(spark):
+    from tideline.operators.alerts import sustained_rises
+    # made-up readings: a level that never drops, 1 s apart, so every bucket's idle guess is wrong
+    rows = [("s", i * 1000, i, i) for i in range(40)]
+    df = spark.createDataFrame(rows, "id string, ts long, seq long, vc int")
+    got = sorted(tuple(r) for r in sustained_rises(df, "id", "ts", "seq", 5000, width=5001).collect())
+    expected = sorted(rise_reference([(r[0], r[1], r[2], r[3]) for r in rows], 5000))
+    assert got == expected
