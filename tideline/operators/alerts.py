@@ -181,7 +181,7 @@ def sustained_rises(df: DataFrame, key: str, clock: str, tiebreak: str, hold: in
     ctx = with_time_context(rows, "_clock", width, width, hold + 1)
     bucket_scan = _rise_bucket_scan(hold)
 
-    def scan_bucket(group_key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def scan_bucket(group_key, pdf):
         return _with_bucket(bucket_scan(pdf), group_key[1])
 
     scanned = ctx.groupBy("id", BUCKET).applyInPandas(scan_bucket, RISE_SCHEMA + f", {BUCKET} long")

@@ -161,8 +161,15 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
     With ``inclusive=False`` a row sees only the rows before it.
     """
     order = [F.col(o) if isinstance(o, str) else o for o in order]
-    parts = [_partial(kind, e, order).alias(f"_p_{name}") for name, kind, e in specs]
-    small = df.groupBy(*keys, bucket).agg(*parts)
+    parts = [_partial(kind, e, order).alias(f"_p_{name}") for name, kind, e in specs if kind != "set"]
+    small = df.groupBy(*keys, bucket).agg(F.count(F.lit(1)).alias("_rows"), *parts)
+    for name, kind, e in specs:
+        if kind == "set":
+            # only the values first seen in each bucket, so the running union over
+            # buckets never holds more than the key's distinct values
+            firsts = df.where(e.isNotNull()).groupBy(*keys, e.alias("_v")).agg(F.min(bucket).alias(bucket))
+            news = firsts.groupBy(*keys, bucket).agg(F.collect_list("_v").alias(f"_p_{name}"))
+            small = join_on(small, news, [*keys, bucket], "left")
     before_w = Window.partitionBy(*_keyed(keys)).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     upto_w = Window.partitionBy(*_keyed(keys)).orderBy(bucket).rowsBetween(Window.unboundedPreceding, 0)
     prefix_cols = []
