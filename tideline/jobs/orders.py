@@ -33,11 +33,11 @@ def order_timeouts_session(spark: SparkSession, tables_dir: str, gap_s: int = 18
     """
     ev = order_events(spark, tables_dir)
     s = sessions(ev, ["order_id"], "ts", gap_s, "seq",
-                 [("cnt", "count", F.lit(1)), ("kind", "max", F.col("event_type"))])
+                 [("cnt", "count", F.lit(1)), ("pays", "sum", (F.col("event_type") == "pay").cast("int"))])
     single = s.where(F.col("cnt") == 1)
-    creates = single.where(F.col("kind") == "create").groupBy("order_id").agg(
+    creates = single.where(F.col("pays") == 0).groupBy("order_id").agg(
         F.min("session_first").alias("_first_create"))
-    pay_sessions = single.where(F.col("kind") == "pay")
+    pay_sessions = single.where(F.col("pays") == 1)
     out = join_on(pay_sessions, creates, ["order_id"], "left")
     reason = F.when(F.col("_first_create") < F.col("session_first"), "timeout").otherwise("no_create")
     return out.select("order_id", F.col("session_first").alias("pay_ts"), reason.alias("reason"))

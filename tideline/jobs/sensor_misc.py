@@ -128,8 +128,9 @@ FROM sensor_readings WHERE id = 'ws_hot_01' OR vc IS NOT NULL
 def latest_reading_by_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sensor, its most recently arrived reading (highest seq)."""
     r = readings(spark, tables_dir)
-    last = r.groupBy("id").agg(F.max_by(F.struct("ts", "vc", "seq"), "seq").alias("_r"))
-    return last.select("id", "_r.ts", "_r.vc", "_r.seq")
+    last = r.groupBy("id").agg(F.max_by("ts", "seq").alias("ts"), F.max_by("vc", "seq").alias("vc"),
+                               F.max("seq").alias("seq"))
+    return last
 
 
 LATEST_READING_BY_ARRIVAL_SQL = """

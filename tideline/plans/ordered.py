@@ -99,7 +99,8 @@ def _partial(kind: str, e: Column, order: Sequence[Column]) -> Column:
     if kind == "max":
         return F.max(e)
     if kind == "first":
-        return F.min_by(e, F.struct(*order))
+        # a single ordering column keeps the buffer fixed-width, so it hash-aggregates
+        return F.min_by(e, order[0] if len(order) == 1 else F.struct(*order))
     if kind == "set":
         return F.collect_set(e)
     raise ValueError(kind)
