@@ -203,3 +203,31 @@ def next_within(ev: Events, a: str, b: str, within: int) -> DataFrame:
     b_s = F.when(in_time, F.col(f"n_{ev.tiebreak}"))
     return a_rows.withColumn("status", F.when(F.col(f"n_{ev.t}").isNull(), "timeout").otherwise(status)) \
         .withColumn("b_s", b_s).where(F.col("status").isNotNull())
+
+
+def times(ev: Events, a: str, n: int, m: int | None = None, consecutive: bool = False) -> DataFrame:
+    """Runs of ``n`` to ``m`` successive A rows (``m`` defaults to ``n``).
+
+    Without ``consecutive`` other rows may lie between the A rows; with it
+    the A rows must be adjacent.  Each row is copied to the up to ``m`` runs
+    it can belong to (keyed by the run's first position) and the copies are
+    aggregated, so one shuffle serves every length.  Returns the key, the
+    run's ``seqs`` (tiebreak values in order) and its length ``n``.
+    """
+    m = n if m is None else m
+    base = ev.df if consecutive else ev.df.where(F.col(f"_{a}"))
+    numbered = ev.numbered(base, "pos")
+    flag = F.col(f"_{a}")
+    copies = numbered.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(m - 1)))) \
+        .withColumn("_start", F.col("pos") - F.col("_k")).where(F.col("_start") >= 1)
+    runs = copies.groupBy(*ev.keys, "_start").agg(
+        F.array_sort(F.collect_list(F.struct(F.col("_k"), F.col(ev.tiebreak).alias("s"), flag.alias("a"))))
+        .alias("_rows"))
+    # the run is usable up to its first non-A row (only possible when consecutive)
+    bad = F.filter("_rows", lambda r: ~r["a"])
+    usable = F.when(F.size(bad) > 0, bad[0]["_k"]).otherwise(F.size("_rows"))
+    ok = runs.where(F.element_at("_rows", 1)["_k"] == 0).withColumn("_usable", usable)
+    lengths = ok.withColumn("n", F.explode(F.sequence(F.lit(n), F.lit(m))))
+    out = lengths.where(F.col("n") <= F.col("_usable"))
+    return out.select(*ev.keys, F.transform(F.slice("_rows", 1, F.col("n")), lambda r: r["s"]).alias("seqs"),
+                      F.col("n").cast("int").alias("n"))
