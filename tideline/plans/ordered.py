@@ -27,18 +27,30 @@ from tideline.session import rows_per_bucket
 BUCKET = "_bk"
 
 
+_WIDTHS: dict[tuple, tuple[int, int, int]] = {}
+
+
 def choose_width(df: DataFrame, col: str, target_rows: int | None = None, minimum: int = 1) -> int:
     """Bucket width (in units of ``col``) giving about ``target_rows`` rows per bucket.
 
-    One small aggregate job; only three numbers reach the driver.
+    One small aggregate job; only three numbers reach the driver.  The
+    numbers are remembered per (plan, column) for the session, since several
+    passes of one job bucket the same rows; a stale value after the data
+    changes only affects bucket sizes, never results.
     """
     if target_rows is None:
         target_rows = rows_per_bucket(df.sparkSession)
-    lo, hi, n = df.agg(F.min(col), F.max(col), F.count(col)).first()
+    key = (df.sparkSession.sparkContext.applicationId, df._jdf.queryExecution().analyzed().semanticHash(), col)
+    if key not in _WIDTHS:
+        if len(_WIDTHS) > 512:
+            _WIDTHS.clear()
+        lo, hi, n = df.agg(F.min(col), F.max(col), F.count(col)).first()
+        _WIDTHS[key] = (int(lo or 0), int(hi or 0), int(n or 0))
+    lo, hi, n = _WIDTHS[key]
     if not n:
         return max(1, minimum)
-    span = int(hi) - int(lo) + 1
-    buckets = max(1, -(-int(n) // max(1, target_rows)))
+    span = hi - lo + 1
+    buckets = max(1, -(-n // max(1, target_rows)))
     return max(minimum, -(-span // buckets), 1)
 
 
