@@ -11,7 +11,7 @@ from tideline.session import ROWS_PER_BUCKET_CONF
 from .compare import assert_same, rows_of_spark
 
 
-def delayed_reference(rows, delay, high=30, low=10):
+def delayed_by_definition(rows, delay, high=30, low=10):
     """rows: (id, clock, seq, vc) with vc not null. Alerts as (id, due, arm_seq)."""
     out = []
     by_key = {}
@@ -33,7 +33,7 @@ def delayed_reference(rows, delay, high=30, low=10):
     return out
 
 
-def rise_reference(rows, hold):
+def rise_by_definition(rows, hold):
     out = []
     by_key = {}
     for r in sorted(rows, key=lambda r: (r[0], r[1], r[2])):
@@ -68,7 +68,7 @@ def test_delayed_alert(spark, which):
         got = rows_of_spark(J.delayed_alert(spark, tables))
     finally:
         spark.conf.unset(ROWS_PER_BUCKET_CONF)
-    assert_same(got, delayed_reference(_rows(tables, "ts"), 5000))
+    assert_same(got, delayed_by_definition(_rows(tables, "ts"), 5000))
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
@@ -76,7 +76,7 @@ def test_delayed_alert_processing_time(spark, which):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], which)
     got = rows_of_spark(J.delayed_alert_processing_time(spark, tables).selectExpr(
         "id", "unix_micros(alert_time)", "arm_seq"))
-    assert_same(got, delayed_reference(_rows(tables, "epoch_us(ingest_ts)"), 10_000_000))
+    assert_same(got, delayed_by_definition(_rows(tables, "epoch_us(ingest_ts)"), 10_000_000))
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
@@ -87,7 +87,7 @@ def test_sustained_rise(spark, which):
         got = rows_of_spark(J.sustained_rise(spark, tables))
     finally:
         spark.conf.unset(ROWS_PER_BUCKET_CONF)
-    assert_same(got, rise_reference(_rows(tables, "ts"), 5000))
+    assert_same(got, rise_by_definition(_rows(tables, "ts"), 5000))
 
 
 def test_delayed_alert_edge_cases(spark, tmp_path):
@@ -109,7 +109,7 @@ def test_delayed_alert_any_bucket_width(spark, sf001, width):
     from tideline.operators.alerts import delayed_alerts
     r = spark.read.parquet(os.path.join(sf001, "sensor_readings.parquet"))
     got = rows_of_spark(delayed_alerts(r, "id", "ts", "seq", 5000, width=width))
-    assert_same(got, delayed_reference(_rows(sf001, "ts"), 5000))
+    assert_same(got, delayed_by_definition(_rows(sf001, "ts"), 5000))
 
 
 @pytest.mark.parametrize("width", [5001, 7919, 60000])
@@ -117,7 +117,7 @@ def test_sustained_rise_any_bucket_width(spark, sf001, width):
     from tideline.operators.alerts import sustained_rises
     r = spark.read.parquet(os.path.join(sf001, "sensor_readings.parquet"))
     got = rows_of_spark(sustained_rises(r, "id", "ts", "seq", 5000, width=width))
-    assert_same(got, rise_reference(_rows(sf001, "ts"), 5000))
+    assert_same(got, rise_by_definition(_rows(sf001, "ts"), 5000))
 
 
 def test_sustained_rise_without_drops_falls_back(spark):
@@ -126,5 +126,5 @@ def test_sustained_rise_without_drops_falls_back(spark):
     rows = [("s", i * 1000, i, i) for i in range(40)]
     df = spark.createDataFrame(rows, "id string, ts long, seq long, vc int")
     got = sorted(tuple(r) for r in sustained_rises(df, "id", "ts", "seq", 5000, width=5001).collect())
-    expected = sorted(rise_reference([(r[0], r[1], r[2], r[3]) for r in rows], 5000))
+    expected = sorted(rise_by_definition([(r[0], r[1], r[2], r[3]) for r in rows], 5000))
     assert got == expected
