@@ -27,8 +27,8 @@ def test_app_events_ingest_with_quarantine_and_restart(spark, odd):
     valid, bad, ck = (fresh_dir(spark, n) for n in ("valid", "quarantine", "ingest-checkpoint"))
     outputs.ingest_app_events(spark, odd, valid, bad, ck)
     outputs.ingest_app_events(spark, odd, valid, bad, ck)          # restart: nothing new, nothing twice
-    v = spark.read.parquet(valid).drop("batch_id")
-    q = spark.read.parquet(bad)
+    v = outputs.read_ingested(spark, valid).drop("batch_id")
+    q = outputs.read_ingested(spark, bad)
     assert_same(rows_of_spark(v), rows_of_spark(telemetry.app_events_ingest(spark, odd)))
     total = read_table(spark, odd, "app_events").count()
     assert v.count() + q.count() == total
@@ -58,7 +58,7 @@ def test_key_value_stores(spark, sf001, tmp_path):
         return FolderKeyValueStore(root)
 
     outputs.latest_readings_to_store(spark, sf001, client)
-    outputs.latest_readings_to_store(spark, sf001, client)        # rerun overwrites
+    outputs.latest_readings_to_store(spark, sf001, client)        # a rerun sets every key again
     store = FolderKeyValueStore(root)
     latest = {r.id: r for r in sensor_misc.latest_reading_by_arrival(spark, sf001).collect()}
     assert set(store.keys()) == set(latest)

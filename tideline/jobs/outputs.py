@@ -14,35 +14,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.jobs import ads, sensor_misc, sensor_patterns, shop, telemetry
-from tideline.sources.sinks import upsert_partitions, write_key_values
+from tideline.sources.sinks import append_version, read_latest, write_key_values
 from tideline.sources.tables import read_stream, read_table
 
 
 def hot_items_to_table(spark: SparkSession, tables_dir: str, out_path: str, n: int = 3) -> None:
-    """Hot items upserted into a table keyed by (w_end, rk): each window end is one partition,
-    so a rerun replaces a window's ranks instead of adding rows."""
-    ranked = shop.hot_items(spark, tables_dir, n).withColumn("w_end_ms", F.unix_millis("w_end"))
-    upsert_partitions(ranked, out_path, ["w_end_ms"])
+    """Hot items upserted into a table keyed by (w_end, rk): each run appends a version and
+    a window's ranks are read from its newest version, so a rerun replaces them."""
+    append_version(shop.hot_items(spark, tables_dir, n), out_path)
 
 
 def read_hot_items_table(spark: SparkSession, out_path: str) -> DataFrame:
-    return spark.read.parquet(out_path).select("w_start", "w_end", "item_id", "item_count", "rk")
+    return read_latest(spark, out_path, ["w_end"]).select("w_start", "w_end", "item_id", "item_count", "rk")
 
 
 def ingest_app_events(spark: SparkSession, tables_dir: str, valid_path: str, quarantine_path: str,
                       checkpoint: str, files_per_trigger: int | None = None) -> None:
     """Stream the raw telemetry log into a typed table and a quarantine of invalid records.
 
-    Both outputs of a micro-batch are written under its batch id and
-    replaced if the batch is replayed, so stops and restarts lose nothing
-    and duplicate nothing.
+    Both outputs of a micro-batch are appended with its batch id and a
+    version; a replayed batch writes a newer version that replaces it when
+    read (:func:`read_ingested`), so stops and restarts lose nothing and
+    duplicate nothing.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = telemetry.parse_app_events(batch).withColumn("batch_id", F.lit(batch_id)).cache()
-        upsert_partitions(telemetry.valid_app_events(parsed).withColumn("batch_id", F.lit(batch_id)),
-                          valid_path, ["batch_id"])
-        upsert_partitions(telemetry.quarantined_app_events(parsed).withColumn("batch_id", F.lit(batch_id)),
-                          quarantine_path, ["batch_id"])
+        parsed = telemetry.parse_app_events(batch).cache()
+        version = append_version(telemetry.valid_app_events(parsed).withColumn("batch_id", F.lit(batch_id)),
+                                 valid_path)
+        append_version(telemetry.quarantined_app_events(parsed).withColumn("batch_id", F.lit(batch_id)),
+                       quarantine_path, version)
         parsed.unpersist()
 
     stream = read_stream(spark, tables_dir, "app_events", files_per_trigger)
@@ -51,37 +51,42 @@ def ingest_app_events(spark: SparkSession, tables_dir: str, valid_path: str, qua
     q.awaitTermination()
 
 
+def read_ingested(spark: SparkSession, path: str) -> DataFrame:
+    """An ingest output with each micro-batch taken from its newest version."""
+    return read_latest(spark, path, ["batch_id"])
+
+
 def ad_click_blacklist_outputs(spark: SparkSession, tables_dir: str, counts_path: str, blacklist_path: str,
                                limit: int = 100) -> None:
     """Click counts and the separate blacklist output (one row per user, ad and day at the limit)."""
     counts = ads.ad_click_blacklist(spark, tables_dir, limit).cache()
-    counts.write.mode("overwrite").parquet(counts_path)
-    ads.blacklist(counts).write.mode("overwrite").parquet(blacklist_path)
+    counts.write.mode("errorifexists").parquet(counts_path)
+    ads.blacklist(counts).write.mode("errorifexists").parquet(blacklist_path)
     counts.unpersist()
 
 
 def route_outputs(spark: SparkSession, tables_dir: str, out_path: str) -> None:
     """Each route of the sensor log written as its own output folder (``route=<name>``)."""
-    sensor_misc.route_readings(spark, tables_dir).write.mode("overwrite").partitionBy("route").parquet(out_path)
+    sensor_misc.route_readings(spark, tables_dir).write.mode("errorifexists").partitionBy("route").parquet(out_path)
 
 
 def late_window_outputs(spark: SparkSession, tables_dir: str, sums_path: str, late_path: str) -> None:
     """Window totals with their late-data side output written next to them."""
-    sensor_patterns.late_window_sums(spark, tables_dir).write.mode("overwrite").parquet(sums_path)
-    sensor_patterns.late_rows(spark, tables_dir).write.mode("overwrite").parquet(late_path)
+    sensor_patterns.late_window_sums(spark, tables_dir).write.mode("errorifexists").parquet(sums_path)
+    sensor_patterns.late_rows(spark, tables_dir).write.mode("errorifexists").parquet(late_path)
 
 
 def pattern_timeout_outputs(spark: SparkSession, tables_dir: str, matched_path: str, timeout_path: str) -> None:
     """Full matches and timed-out partial matches as two outputs."""
     m = sensor_patterns.pattern_within_timeouts(spark, tables_dir).cache()
-    m.where(F.col("status") == "matched").write.mode("overwrite").parquet(matched_path)
-    sensor_patterns.timed_out(m).write.mode("overwrite").parquet(timeout_path)
+    m.where(F.col("status") == "matched").write.mode("errorifexists").parquet(matched_path)
+    sensor_patterns.timed_out(m).write.mode("errorifexists").parquet(timeout_path)
     m.unpersist()
 
 
 def pattern_late_outputs(spark: SparkSession, tables_dir: str, late_path: str) -> DataFrame:
     """Write the late readings to their side output; return the on-time readings for matching."""
-    sensor_patterns.pattern_late_rows(spark, tables_dir).write.mode("overwrite").parquet(late_path)
+    sensor_patterns.pattern_late_rows(spark, tables_dir).write.mode("errorifexists").parquet(late_path)
     return sensor_patterns.on_time_readings(spark, tables_dir)
 
 
@@ -89,7 +94,7 @@ Client = Callable[[], object]
 
 
 def latest_readings_to_store(spark: SparkSession, tables_dir: str, client: Client) -> None:
-    """Each sensor's most recently arrived reading under key ``id``; a rerun overwrites."""
+    """Each sensor's most recently arrived reading under key ``id``; a rerun sets it again."""
     latest = sensor_misc.latest_reading_by_arrival(spark, tables_dir)
     write_key_values(latest.select("id", F.to_json(F.struct("id", "ts", "vc", "seq"),
                                                    {"ignoreNullFields": "false"}).alias("v")), "id", "v", client)

@@ -15,7 +15,8 @@ from tideline.jobs.shop import hourly_page_view_counts
 from tideline.jobs.telemetry import replay_upsert_log, upsert_records
 from tideline.operators.sequence import ordinal
 from tideline.session import fresh_dir
-from tideline.sources.sinks import json_records, publish, read_csv_folder, upsert_partitions, write_csv_folder
+from tideline.sources.sinks import (append_version, json_records, publish, read_csv_folder, read_latest, read_topic,
+                                    write_csv_folder)
 from tideline.sources.tables import read_stream, read_table
 from tideline.streaming.processors import HISTORY_SCHEMA, LEVEL_ALERT_SCHEMA, HistoryProcessor, LevelAlertProcessor
 
@@ -58,14 +59,15 @@ EXACTLY_ONCE_RELAY_SQL = "SELECT seq, id, ts, vc FROM sensor_readings"
 def hourly_page_views_job(df: DataFrame, out_path: str, checkpoint: str | None = None) -> None:
     """Hourly page views into a table keyed by hour, from a stream or stored history.
 
-    The same transformation serves both.  Each hour is one partition, so a
-    streaming update or a batch rerun over a range of hours replaces exactly
-    those hours.  No watermark is set: late rows still update their hour.
+    The same transformation serves both.  Every write appends a version and
+    each hour is read from its newest version, so a streaming update or a
+    batch rerun over a range of hours replaces exactly those hours.  No
+    watermark is set: late rows still update their hour.
     """
-    counts = hourly_page_view_counts(df).withColumn("hour", F.unix_seconds("window_start"))
+    counts = hourly_page_view_counts(df)
 
     def write(batch: DataFrame, _batch_id: int | None = None) -> None:
-        upsert_partitions(batch, out_path, ["hour"])
+        append_version(batch, out_path)
 
     if df.isStreaming:
         _run(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint)
@@ -74,8 +76,7 @@ def hourly_page_views_job(df: DataFrame, out_path: str, checkpoint: str | None =
 
 
 def read_hourly_page_views(spark: SparkSession, out_path: str) -> DataFrame:
-    return spark.read.parquet(out_path).select(
-        F.timestamp_seconds(F.col("hour").cast("long")).alias("window_start"), "window_end", "pv")
+    return read_latest(spark, out_path, ["window_start"]).select("window_start", "window_end", "pv")
 
 
 def hourly_page_views_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,7 +97,7 @@ def sensor_sum_log(stream: DataFrame, log_path: str, checkpoint: str) -> None:
     """Publish each sensor's running sum as an upsert log: a record whenever its sum changes.
 
     Records carry a JSON key ``{"id"}`` and a JSON value ``{"id", "sumvc"}``;
-    every micro-batch writes its own partition, replaced if the batch is replayed.
+    every micro-batch appends its records, and a replayed batch's newer copy replaces it.
     """
     sums = stream.groupBy("id").agg(F.sum(F.col("vc").cast("long")).alias("sumvc"))
 
@@ -110,8 +111,7 @@ def sensor_sum_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final state of the published per-sensor sum log, replayed keeping the last record per key."""
     log, ck = fresh_dir(spark, "sum-log"), fresh_dir(spark, "sum-log-checkpoint")
     sensor_sum_log(read_stream(spark, tables_dir, "sensor_readings"), log, ck)
-    records = spark.read.schema("key string, value string, batch_id long").json(log)
-    return replay_upsert_log(records, "id string", "id string, sumvc long", "batch_id")
+    return replay_upsert_log(read_topic(spark, log), "id string", "id string, sumvc long", "batch_id")
 
 
 # ---------------------------------------------------------------------------
@@ -134,7 +134,7 @@ def sensor_json_export(spark: SparkSession, tables_dir: str, target: str | None
     publish(records, target)
     if target.startswith("kafka://"):
         return records
-    return spark.read.schema("key string, value string").json(target)
+    return read_topic(spark, target).select("key", "value")
 
 
 # ---------------------------------------------------------------------------

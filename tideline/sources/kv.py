@@ -1,9 +1,10 @@
-"""A key-value store kept as one JSON file per key in a folder.
+"""A key-value store kept as JSON files in a folder.
 
 It stands in for a networked store (strings, lists, sets, sorted sets,
 hashes) where none is reachable, and offers the client interface that
-:func:`tideline.sources.sinks.write_key_values` expects.  Every write
-replaces a whole file atomically, so replaying a batch cannot append twice.
+:func:`tideline.sources.sinks.write_key_values` expects.  Every write adds a
+new file for the key with a rising version; a read returns the newest, so a
+replayed batch replaces a whole value and nothing stored is ever deleted.
 """
 
 from __future__ import annotations
@@ -11,7 +12,8 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-import tempfile
+import time
+import uuid
 
 
 class FolderKeyValueStore:
@@ -19,21 +21,27 @@ class FolderKeyValueStore:
         self.root = root
         os.makedirs(root, exist_ok=True)
 
-    def _path(self, key: str) -> str:
-        return os.path.join(self.root, hashlib.sha1(key.encode("utf-8")).hexdigest() + ".json")
+    @staticmethod
+    def _name(key: str) -> str:
+        return hashlib.sha1(key.encode("utf-8")).hexdigest()
+
+    def _versions(self, key: str) -> list[str]:
+        prefix = self._name(key) + "."
+        return sorted(f for f in os.listdir(self.root) if f.startswith(prefix) and f.endswith(".json"))
 
     def _write(self, key: str, value) -> None:
-        fd, tmp = tempfile.mkstemp(dir=self.root, suffix=".part")
-        with os.fdopen(fd, "w", encoding="utf-8") as f:
+        final = f"{self._name(key)}.{time.time_ns():020d}.{uuid.uuid4().hex[:8]}.json"
+        part = os.path.join(self.root, final + ".part")
+        with open(part, "w", encoding="utf-8") as f:
             json.dump({"key": key, "value": value}, f, ensure_ascii=False)
-        os.replace(tmp, self._path(key))
+        os.rename(part, os.path.join(self.root, final))   # a reader never sees a half-written value
 
     def get(self, key: str):
-        try:
-            with open(self._path(key), encoding="utf-8") as f:
-                return json.load(f)["value"]
-        except FileNotFoundError:
+        versions = self._versions(key)
+        if not versions:
             return None
+        with open(os.path.join(self.root, versions[-1]), encoding="utf-8") as f:
+            return json.load(f)["value"]
 
     def set(self, key: str, value) -> None:
         self._write(key, value)
@@ -47,11 +55,14 @@ class FolderKeyValueStore:
         self._write(key, list(merged.values()))
 
     def keys(self) -> list[str]:
-        out = []
-        for name in os.listdir(self.root):
+        seen = {}
+        for name in sorted(os.listdir(self.root)):
             if name.endswith(".json"):
-                with open(os.path.join(self.root, name), encoding="utf-8") as f:
-                    out.append(json.load(f)["key"])
+                seen[name.split(".", 1)[0]] = name
+        out = []
+        for name in seen.values():
+            with open(os.path.join(self.root, name), encoding="utf-8") as f:
+                out.append(json.load(f)["key"])
         return out
 
     def close(self) -> None:

@@ -1,12 +1,14 @@
-"""Writers: keyed upserts into partitioned tables, CSV folders, message topics,
-key-value stores and JDBC tables.
+"""Writers: versioned keyed tables, CSV folders, message topics, key-value stores
+and JDBC tables.
 
-Every writer is idempotent for a replayed batch, so a streaming query that
-restarts from its checkpoint and re-runs a micro-batch leaves no duplicates.
+Writers only add data; nothing already stored is deleted.  A rerun or a
+replayed micro-batch writes a newer version, and readers keep the latest
+version of each key, so results are replaced logically and never duplicated.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
@@ -14,14 +16,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def upsert_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
-    """Replace the stored rows of every partition present in ``df``; other partitions stay.
+def append_version(df: DataFrame, path: str, version: int | None = None) -> int:
+    """Append ``df`` to a table folder as one new version (a rising number); returns it.
 
-    With the key as the partition column this is a keyed upsert: a rerun over
-    a range of keys rewrites exactly those keys.
+    Together with :func:`read_latest` this is a keyed upsert that never
+    deletes: the newest version of a key replaces older ones when read.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_cols).parquet(path))
+    v = time.time_ns() if version is None else version
+    df.withColumn("_version", F.lit(v).cast("long")).write.mode("append").parquet(path)
+    return v
+
+
+def read_latest(spark, path: str, key_cols: Sequence[str]) -> DataFrame:
+    """The rows of the newest version of every key in a versioned table folder."""
+    t = spark.read.parquet(path)
+    newest = t.groupBy(*key_cols).agg(F.max("_version").alias("_version"))
+    return t.join(newest, [*key_cols, "_version"]).drop("_version")
 
 
 def write_csv_folder(df: DataFrame, path: str) -> None:
@@ -45,19 +55,25 @@ def publish(records: DataFrame, target: str, batch_id: int | None = None) -> Non
     """Send (key, value) records to a message topic.
 
     ``kafka://host:port/topic`` uses Spark's Kafka sink (at-least-once);
-    any other target is a folder standing in for a topic, written once per
-    batch id so a replayed batch replaces its own output.
+    any other target is a folder standing in for a topic: records are
+    appended with the batch id and a version, and a reader keeps the newest
+    version of each batch, so a replayed batch replaces its own records.
     """
     if target.startswith("kafka://"):
         servers, topic = target[len("kafka://"):].split("/", 1)
         (records.select("key", "value").write.format("kafka")
             .option("kafka.bootstrap.servers", servers).option("topic", topic).save())
         return
-    out = records if batch_id is None else records.withColumn("batch_id", F.lit(batch_id))
-    writer = out.write.mode("overwrite")
-    if batch_id is not None:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-    writer.json(target)
+    out = records.withColumn("batch_id", F.lit(-1 if batch_id is None else batch_id).cast("long")) \
+        .withColumn("_version", F.lit(time.time_ns()).cast("long"))
+    out.write.mode("append").json(target)
+
+
+def read_topic(spark, target: str) -> DataFrame:
+    """Records of a folder topic: the newest version of every batch, in batch order columns."""
+    t = spark.read.schema("key string, value string, batch_id long, _version long").json(target)
+    newest = t.groupBy("batch_id").agg(F.max("_version").alias("_version"))
+    return t.join(newest, ["batch_id", "_version"]).drop("_version")
 
 
 ClientFactory = Callable[[], object]
@@ -67,7 +83,7 @@ def write_key_values(df: DataFrame, key_col: str, value_col: str, client_factory
                      mode: str = "set") -> None:
     """Write one value per key into a key-value store, one connection per partition.
 
-    ``mode`` is ``set`` (overwrite the key), ``list`` (replace the key's list
+    ``mode`` is ``set`` (set the key), ``list`` (replace the key's list
     with the given array, newest first) or ``add`` (add array members to a
     set).  Replacing whole values keeps a replayed batch from appending twice.
     The client must offer ``set(key, value)``, ``replace_list(key, values)``,
@@ -94,12 +110,13 @@ def write_jdbc_latest(df: DataFrame, url: str, table: str, key_cols: Sequence[st
                       properties: dict[str, str] | None = None, batch_size: int = 200) -> None:
     """Load rows into a database table keeping one row per key: the one highest in ``order_cols``.
 
-    Rows are reduced to one per key in Spark first, then written in batches;
-    writing the reduced table with overwrite makes a retried load idempotent.
+    Rows are reduced to one per key in Spark first, then appended in batches
+    with a ``load_id``; a retried load repeats identical rows under the same
+    id, so readers take one row per key from the newest load.
     """
     latest = df.groupBy(*key_cols).agg(F.max(F.struct(*order_cols, *[c for c in df.columns
                                                                       if c not in key_cols and c not in order_cols]))
                                        .alias("_r"))
-    flat = latest.select(*key_cols, "_r.*")
-    (flat.write.mode("overwrite").option("batchsize", batch_size)
+    flat = latest.select(*key_cols, "_r.*").withColumn("load_id", F.lit(time.time_ns()).cast("long"))
+    (flat.write.mode("append").option("batchsize", batch_size)
          .jdbc(url, table, properties=properties or {}))
