@@ -18,6 +18,7 @@ CASES = [
     (J.pattern_followed_by_any, J.PATTERN_FOLLOWED_BY_ANY_SQL),
     (J.pattern_not_followed_by, J.PATTERN_NOT_FOLLOWED_BY_SQL),
     (J.pattern_times, J.PATTERN_TIMES_SQL),
+    (J.pattern_times_range, J.PATTERN_TIMES_RANGE_SQL),
     (J.pattern_consecutive, J.PATTERN_CONSECUTIVE_SQL),
     (J.pattern_combinations, J.PATTERN_COMBINATIONS_SQL),
     (J.pattern_one_or_more_until, J.PATTERN_ONE_OR_MORE_UNTIL_SQL),

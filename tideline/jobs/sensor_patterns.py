@@ -123,6 +123,22 @@ WHERE a2_seq IS NOT NULL
 """
 
 
+def pattern_times_range(spark: SparkSession, tables_dir: str, n: int = 2, m: int = 4) -> DataFrame:
+    """Runs of ``n`` to ``m`` successive high readings of a sensor (other readings may lie
+    between): every start and every length, with the run's seqs in order."""
+    out = P.times(sensor_events(spark, tables_dir), "A", n, m)
+    return out.select("id", "seqs", "n")
+
+
+PATTERN_TIMES_RANGE_SQL = """
+WITH a AS (SELECT id, seq, row_number() OVER (PARTITION BY id ORDER BY ts, seq) AS rn FROM sensor_readings WHERE vc > 50),
+s AS (SELECT x.id, x.rn, l.len, y.seq, y.rn AS yrn
+      FROM a x CROSS JOIN (SELECT unnest([2, 3, 4]) AS len) l
+      JOIN a y ON y.id = x.id AND y.rn BETWEEN x.rn AND x.rn + l.len - 1)
+SELECT id, list(seq ORDER BY yrn) AS seqs, len::INTEGER AS n FROM s GROUP BY id, rn, len HAVING count(*) = len
+"""
+
+
 def pattern_consecutive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two high readings adjacent in the sensor's event-time order."""
     out = P.successive(sensor_events(spark, tables_dir), "A", consecutive=True)
