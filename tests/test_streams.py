@@ -75,3 +75,10 @@ def test_running_history_stream_matches_batch(spark, sf001):
     streams.running_history_stream(read_stream(spark, sf001, "sensor_readings"), out, ck)   # restart: no repeats
     got = rows_of_spark(spark.read.parquet(out).select("seq", "id", "position", "ts", "vc"))
     assert_same(got, rows_of_spark(streams.running_history(spark, sf001)))
+
+
+def test_hot_items_stream_equals_batch(spark, sf001):
+    counts, top, ck = (fresh_dir(spark, n) for n in ("hot-counts", "hot-top", "hot-checkpoint"))
+    streams.hot_items_stream(read_stream(spark, sf001, "behaviors", files_per_trigger=1), counts, top, ck)
+    got = rows_of_spark(streams.read_hot_items(spark, top))
+    assert_same(got, rows_of_duck(duck(sf001), shop.HOT_ITEMS_SQL))

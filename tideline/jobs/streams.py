@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.jobs.shop import hourly_page_view_counts
+from tideline.jobs.shop import hourly_page_view_counts, page_view_rows, top_n_per_window
 from tideline.jobs.telemetry import replay_upsert_log, upsert_records
 from tideline.operators.sequence import ordinal
 from tideline.session import fresh_dir
@@ -90,6 +90,42 @@ def hourly_page_views_backfill(spark: SparkSession, tables_dir: str) -> DataFram
     return read_hourly_page_views(spark, out)
 
 
+# ---------------------------------------------------------------------------
+# Trending items on a stream
+
+def hot_items_stream(stream: DataFrame, counts_path: str, top_path: str, checkpoint: str, n: int = 3,
+                     watermark: str | None = None) -> None:
+    """Every five minutes, the top ``n`` items of the past hour, maintained by a stream.
+
+    Window counts are kept in update mode; each micro-batch appends the
+    changed counts (partitioned by window end) and re-ranks only the windows
+    it touched from the newest counts, appending their top ``n`` as a new
+    version keyed by window end.  A ``watermark`` bounds the count state;
+    without one every late row still updates its windows.
+    """
+    pv = page_view_rows(stream).withColumn("_et", F.timestamp_seconds("ts"))
+    if watermark:
+        pv = pv.withWatermark("_et", watermark)
+    counts = pv.groupBy(F.window("_et", "1 hour", "5 minutes").alias("_w"), "item_id").agg(
+        F.count(F.lit(1)).alias("item_count"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        changed = batch.select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
+                               "item_id", "item_count")
+        version = append_version(changed, counts_path, partition_cols=["window_end"])
+        touched = changed.select("window_end").distinct()
+        current = read_latest(spark, counts_path, ["window_end", "item_id"]).join(touched, "window_end", "left_semi")
+        append_version(top_n_per_window(current, n), top_path, version)
+
+    _run(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+
+
+def read_hot_items(spark: SparkSession, top_path: str) -> DataFrame:
+    """The current ranking: each window end's newest top items."""
+    return read_latest(spark, top_path, ["w_end"]).select("w_start", "w_end", "item_id", "item_count", "rk")
+
+
 # ---------------------------------------------------------------------------
 # Upsert log of per-sensor sums
 

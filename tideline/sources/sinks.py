@@ -16,14 +16,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def append_version(df: DataFrame, path: str, version: int | None = None) -> int:
+def append_version(df: DataFrame, path: str, version: int | None = None,
+                   partition_cols: Sequence[str] = ()) -> int:
     """Append ``df`` to a table folder as one new version (a rising number); returns it.
 
     Together with :func:`read_latest` this is a keyed upsert that never
     deletes: the newest version of a key replaces older ones when read.
+    ``partition_cols`` lay the folder out so that reads of a few keys prune.
     """
     v = time.time_ns() if version is None else version
-    df.withColumn("_version", F.lit(v).cast("long")).write.mode("append").parquet(path)
+    writer = df.withColumn("_version", F.lit(v).cast("long")).write.mode("append")
+    if partition_cols:
+        writer = writer.partitionBy(*partition_cols)
+    writer.parquet(path)
     return v
 
 
