@@ -249,8 +249,8 @@ FROM n GROUP BY id, block_no HAVING count(*) = 3
 def count_window_slide_sum(spark: SparkSession, tables_dir: str, size: int = 5, step: int = 3) -> DataFrame:
     """Per sensor, every ``step``-th reading emits the total of its last ``size`` readings."""
     r = readings(spark, tables_dir)
-    out = count_slides(r, ["id"], ARRIVAL, size, step, [F.sum(F.col("vc").cast("long")).alias("vc_sum")])
-    return out.select("id", F.col("end_seq"), "cnt", "vc_sum")
+    out = count_slides(r, ["id"], ARRIVAL, size, step, {"vc_sum": F.sum(F.col("vc").cast("long"))})
+    return out.select("id", F.col("seq").alias("end_seq"), "cnt", "vc_sum")
 
 
 COUNT_WINDOW_SLIDE_SUM_SQL = """
@@ -265,8 +265,8 @@ SELECT id, seq AS end_seq, cnt, vc_sum FROM n WHERE rn % 3 = 0
 def count_window_slide_full(spark: SparkSession, tables_dir: str, size: int = 3, step: int = 2) -> DataFrame:
     """Per sensor, windows of ``size`` readings every ``step`` readings, only when full."""
     r = readings(spark, tables_dir)
-    out = count_slides(r, ["id"], ARRIVAL, size, step, [F.sum(F.col("vc").cast("long")).alias("vc_sum")], full=True)
-    return out.select("id", "end_seq", "vc_sum")
+    out = count_slides(r, ["id"], ARRIVAL, size, step, {"vc_sum": F.sum(F.col("vc").cast("long"))}, full=True)
+    return out.select("id", F.col("seq").alias("end_seq"), "vc_sum")
 
 
 COUNT_WINDOW_SLIDE_FULL_SQL = """
@@ -281,8 +281,8 @@ SELECT id, seq AS end_seq, vc_sum FROM n WHERE rn >= 3 AND (rn - 3) % 2 = 0
 def count_window_all_skip(spark: SparkSession, tables_dir: str, size: int = 3, step: int = 4) -> DataFrame:
     """Over all sensors, every ``step``-th reading emits the last ``size``; some rows fall in no window."""
     r = readings(spark, tables_dir)
-    out = count_slides(r, [], ARRIVAL, size, step, [F.sum(F.col("vc").cast("long")).alias("vc_sum")])
-    return out.select("end_seq", "vc_sum")
+    out = count_slides(r, [], ARRIVAL, size, step, {"vc_sum": F.sum(F.col("vc").cast("long"))})
+    return out.select(F.col("seq").alias("end_seq"), "vc_sum")
 
 
 COUNT_WINDOW_ALL_SKIP_SQL = """

@@ -179,8 +179,7 @@ FROM sensor_readings
 def over_last3_sum(spark: SparkSession, tables_dir: str, preceding: int = 2) -> DataFrame:
     """Per sensor, the sum of each reading and the ``preceding`` readings before it by (ts, seq)."""
     r = readings(spark, tables_dir).select("seq", "id", "ts", "vc")
-    out = frame_rows(r, ["id"], EVENT, preceding, [F.sum(F.col("vc").cast("long")).alias("vc_sum3")],
-                     carry=["seq", "ts"])
+    out = frame_rows(r, ["id"], EVENT, preceding, {"vc_sum3": F.sum(F.col("vc").cast("long"))})
     return out.select("seq", "id", "ts", "vc_sum3")
 
 

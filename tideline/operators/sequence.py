@@ -12,8 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tideline.plans.ordered import (BUCKET, choose_width, join_on, neighbor, running, with_bucket,
-                                    with_ordinal, with_time_halo)
+from tideline.plans.ordered import (BUCKET, choose_width, join_on, running, with_bucket, with_ordinal,
+                                    with_time_halo)
+from tideline.session import rows_per_bucket
 
 
 def _cols(order: Sequence[str | Column]) -> list[Column]:
@@ -49,56 +50,46 @@ def count_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[str], size:
 
 
 def count_slides(df: DataFrame, keys: Sequence[str], order: Sequence[str], size: int, step: int,
-                 aggs: Sequence[Column], full: bool = False, rn: str = "rn",
-                 end_cols: Sequence[str] = ("seq",)) -> DataFrame:
-    """Sliding count windows.
+                 aggs: dict[str, Column], full: bool = False, rn: str = "rn") -> DataFrame:
+    """Sliding count windows, one row per window at its last row.
+
+    Positions rise by one per row, so a bucket of ``rows_per_bucket``
+    positions holds that many rows of one key.
 
     With ``full=False`` a window ends at every row n divisible by ``step`` and
     holds the last min(size, n) rows.  With ``full=True`` windows end at
     n >= size with (n - size) divisible by ``step`` and always hold ``size``
-    rows.  Each row is copied into the few windows that contain it and the
-    copies are aggregated; no per-key sort is needed.
+    rows.  Positions are consecutive, so the window is a range frame over the
+    position; ``cnt`` is its row count.
     """
     numbered = df if rn in df.columns else ordinal(df, keys, order, rn)
+    framed = frame_range(numbered, keys, rn, size - 1, {"cnt": F.count(F.lit(1)), **aggs},
+                         rows_per_bucket(df.sparkSession))
     r = F.col(rn)
-    if full:
-        # ends e = size + k*step with r <= e <= r + size - 1
-        lo = F.greatest(r, F.lit(size))
-        first = lo + F.pmod(F.lit(size) - lo, F.lit(step))
-    else:
-        first = r + F.pmod(-r, F.lit(step))
-    last = r + F.lit(size - 1)
-    ends = F.when(first <= last, F.sequence(first, last, F.lit(step).cast("long"))).otherwise(F.array())
-    copies = numbered.withColumn("_end", F.explode(ends))
-    end_vals = [F.max(F.when(r == F.col("_end"), F.col(c))).alias(f"end_{c}") for c in end_cols]
-    out = copies.groupBy(*keys, "_end").agg(F.count(F.lit(1)).alias("cnt"), *end_vals, *aggs)
-    # a window exists only if its end row exists
-    return out.where(F.col(f"end_{end_cols[0]}").isNotNull())
+    ends = ((r >= size) & (F.pmod(r - size, F.lit(step)) == 0)) if full else (F.pmod(r, F.lit(step)) == 0)
+    return framed.where(ends)
 
 
 def frame_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], preceding: int,
-               aggs: Sequence[Column], carry: Sequence[str], rn: str = "rn") -> DataFrame:
-    """ROWS BETWEEN ``preceding`` PRECEDING AND CURRENT ROW, one value per row."""
+               aggs: dict[str, Column], rn: str = "rn") -> DataFrame:
+    """ROWS BETWEEN ``preceding`` PRECEDING AND CURRENT ROW, one value per row, as a
+    range frame over the row's consecutive position within its key."""
     numbered = df if rn in df.columns else ordinal(df, keys, order, rn)
-    copies = numbered.withColumn("_off", F.explode(F.sequence(F.lit(0), F.lit(preceding)))) \
-        .withColumn("_target", F.col(rn) + F.col("_off"))
-    own = [F.max(F.when(F.col("_off") == 0, F.col(c))).alias(c) for c in carry]
-    out = copies.groupBy(*keys, "_target").agg(F.max((F.col("_off") == 0).cast("int")).alias("_self"),
-                                               *own, *aggs)
-    return out.where(F.col("_self") == 1).drop("_self", "_target")
+    return frame_range(numbered, keys, rn, preceding, aggs, rows_per_bucket(df.sparkSession))
 
 
-def frame_range(df: DataFrame, key: str, t: str, reach: int, aggs: dict[str, Column],
+def frame_range(df: DataFrame, keys: Sequence[str] | str, t: str, reach: int, aggs: dict[str, Column],
                 width: int | None = None) -> DataFrame:
-    """RANGE BETWEEN ``reach`` PRECEDING AND CURRENT ROW over time ``t``.
+    """RANGE BETWEEN ``reach`` PRECEDING AND CURRENT ROW over the integer column ``t``.
 
-    Evaluated per (key, time bucket) with the previous bucket's tail copied
+    Evaluated per (key, bucket of ``t``) with the previous bucket's tail copied
     in as context, so the frame never needs a whole key in one task.
     """
+    keys = [keys] if isinstance(keys, str) else list(keys)
     if width is None:
         width = choose_width(df, t, minimum=reach + 1)
     h = with_time_halo(df, t, width, reach)
-    w = Window.partitionBy(key, BUCKET).orderBy(F.col(t)).rangeBetween(-reach, 0)
+    w = Window.partitionBy(*keys, BUCKET).orderBy(F.col(t)).rangeBetween(-reach, 0)
     out = h
     for name, e in aggs.items():
         out = out.withColumn(name, e.over(w))
