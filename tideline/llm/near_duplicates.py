@@ -111,26 +111,28 @@ def fingerprint_links(prints: DataFrame, most_bits: int = 2) -> DataFrame:
     """Edges (a, b) that connect distinct fingerprints exactly as the links of at most `most_bits` bits do.
 
     Under a key that holds more than FEW fingerprints, comparing all pairs would grow
-    with the square of the group.  Those fingerprints are joined to the words next to
-    them instead: two fingerprints two bits apart have such a word in common.  The
-    words may be no document's fingerprint; they only connect.
+    with the square of the group.  Those fingerprints meet at the words up to one bit
+    away from them instead: two fingerprints two bits apart have such a word in common,
+    and no word has more than 65 of them around it.
     """
     if not 0 <= most_bits <= 2:
         raise ValueError("the keys find fingerprints up to two bits apart")
     shelf = stored(_keys(prints, nearby=False), "keys")
     full = stored(shelf.groupBy("key").count().where(F.col("count") > FEW).select("key"), "full-keys")
     wanted = stored(_keys(prints, nearby=True), "keys")
-    pairs = wanted.join(shelf.join(full, "key", "left_anti").withColumnRenamed("fingerprint", "b"), "key") \
-        .select(F.col("fingerprint").alias("a"), "b") \
-        .where((F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= most_bits))
-    if most_bits == 0 or full.isEmpty():
-        return pairs
+    few = shelf.join(full, "key", "left_anti").select(F.col("key").alias("_key"), F.col("fingerprint").alias("b"))
+    apart = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("b")))
+    pairs = wanted.join(few, (F.col("key") == F.col("_key")) & apart.between(1, most_bits)) \
+        .select(F.col("fingerprint").alias("a"), "b")
     crowded = wanted.join(full, "key", "left_semi").select("fingerprint").distinct()
-    steps = F.expr("transform(sequence(0, 63), i -> fingerprint ^ shiftleft(1L, i))")
-    if most_bits == 1:
-        near = crowded.select(F.col("fingerprint").alias("a"), F.explode(steps).alias("b"))
-        return pairs.union(near.join(crowded.select(F.col("fingerprint").alias("b")), "b", "left_semi").select("a", "b"))
-    return pairs.union(crowded.select(F.col("fingerprint").alias("a"), F.explode(steps).alias("b")))
+    # where fingerprints up to most_bits apart meet: at themselves, at the bit between them, or at a word between them
+    bits = "transform(sequence(0, 63), i -> named_struct('at', {}, 'bit', {}))"
+    meet = {0: "array(named_struct('at', fingerprint, 'bit', 0))",
+            1: bits.format("least(fingerprint, fingerprint ^ shiftleft(1L, i))", "i")}
+    meet[2] = f"concat({meet[0]}, {bits.format('fingerprint ^ shiftleft(1L, i)', '0')})"
+    around = crowded.withColumn("word", F.explode(F.expr(meet[most_bits]))).groupBy("word") \
+        .agg(F.array_sort(F.collect_list("fingerprint")).alias("near")).where(F.size("near") > 1)
+    return pairs.union(around.select(F.col("near")[0].alias("a"), F.explode(F.slice("near", 2, 64)).alias("b")))
 
 
 def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = SHINGLE,
@@ -140,21 +142,24 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     Documents belong to one component when a chain of fingerprints, each at most
     `most_bits` bits from the next, connects them.  component_id is the smallest id in
     it (null if no document in it has one); first is true for exactly one row of each
-    component, one with that id.  Texts without words share the fingerprint 0 and are
-    linked like any other.  Existing columns of these names are replaced.  Without
-    keep_text the text column is left out, which saves writing it.
+    component.  Texts without words share the fingerprint 0 and are linked like any
+    other.  Existing columns of these names are replaced.  Without keep_text the text
+    column is left out, which saves writing it.
     """
     marked = with_fingerprints(docs.drop("component_id", "first", "_row"), text, shingle)
     marked = stored((marked if keep_text else marked.drop(text)).withColumn("_row", F.monotonically_increasing_id()), "fingerprints")
-    lead = F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"), F.col("_row").alias("row"))
-    prints = stored(marked.groupBy("fingerprint").agg(F.min(lead).alias("lead")), "distinct-fingerprints")
+    least = [F.min("_id").alias("_id"), F.min("_lead").alias("_lead")]
+    prints = stored(marked.select("fingerprint", F.col(doc_id).alias("_id"), F.col("_row").alias("_lead"))
+                    .groupBy("fingerprint").agg(*least), "distinct-fingerprints")
     roots = connected_components(fingerprint_links(prints, most_bits)).withColumnRenamed("node", "fingerprint")
     linked = stored(prints.join(roots, "fingerprint"), "linked")
-    groups = stored(linked.groupBy("root").agg(F.min("lead").alias("lead")), "groups")
-    led = linked.select("fingerprint", "root").join(groups, "root").select("fingerprint", "lead") \
-        .union(prints.join(linked, "fingerprint", "left_anti").select("fingerprint", "lead"))
-    return marked.join(stored(led, "leads"), "fingerprint") \
-        .withColumns({"component_id": F.col("lead.id"), "first": F.col("lead.row") == F.col("_row")}).drop("lead", "_row")
+    groups = stored(linked.groupBy("root").agg(*least), "groups")
+    led = stored(linked.select("fingerprint", "root").join(groups, "root").drop("root"), "linked").select(
+        "fingerprint", F.struct("_id", "_lead").alias("led"))
+    own = F.coalesce("led", F.struct("_id", "_lead"))
+    leads = stored(prints.join(led, "fingerprint", "left").select("fingerprint", own.alias("_led")), "leads")
+    return marked.join(leads, "fingerprint") \
+        .withColumns({"component_id": F.col("_led._id"), "first": F.col("_led._lead") == F.col("_row")}).drop("_led", "_row")
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
