@@ -1,11 +1,11 @@
 """Connectors and per-task resources on small rows built here."""
 
-import os
-
 from pyspark.sql import functions as F
 
+from tideline.jobs.telemetry import parse_app_events
 from tideline.jobs.text import word_count_files
 from tideline.operators.resources import map_with_resource
+from tideline.plans.ordered import choose_width, with_bucket
 from tideline.session import fresh_dir
 from tideline.sources.connectors import decode_json_values, generate_app_events, parse_records, read_text
 from tideline.sources.sinks import read_csv_folder, write_csv_folder
@@ -45,11 +45,24 @@ def test_map_with_resource_opens_once_per_task(spark):
     assert out.where("y != id * 6").count() == 0 and out.count() == 100
 
 
-def test_csv_folder_round_trip_keeps_nulls(spark):
-    rows = [("a", 1, None), ("b", 2, 5), ("b", 2, 5)]
+def test_csv_folder_round_trip(spark):
+    rows = [("a", 1, None), ("b", 2, 5), ("b", 2, 5), (" a ", 3, 1), ("line\nbreak", 4, 1), ('say "x", y\\', 5, 1), ("", 6, 1), (None, 7, 1)]
     df = spark.createDataFrame(rows, "id string, ts bigint, vc int")
     out = fresh_dir(spark, "csv-test")
     write_csv_folder(df, out)
-    assert sorted(tuple(r) for r in read_csv_folder(spark, out, "id string, ts bigint, vc int").collect()) == \
-        sorted(rows, key=lambda r: (r[0], r[1], r[2] or 0))
-    assert all(not f.startswith("part") or os.path.getsize(os.path.join(out, f)) >= 0 for f in os.listdir(out))
+    got = [tuple(r) for r in read_csv_folder(spark, out, "id string, ts bigint, vc int").collect()]
+    assert sorted(got, key=str) == sorted(rows, key=str)
+
+
+def test_app_events_must_be_one_json_object(spark):
+    event = '{"userId": 1, "behavior": "install", "channels": "X", "timestamp": 5}'
+    values = [event, f" {event}\n", event.replace('"', "'"), event + " junk", f"{event}, {event}", event[:-1], f"[{event}]", "", "null"]
+    parsed = parse_app_events(spark.createDataFrame(list(enumerate(values)), "seq bigint, value string"))
+    assert sorted(r.seq for r in parsed.where("reason is null").collect()) == [0, 1]
+    assert parsed.where("reason is not null").count() == len(values) - 2
+
+
+def test_far_off_value_leaves_buckets_small(spark):
+    df = spark.range(10_000).selectExpr("if(id = 0, 9000000000, id) as ts")
+    sizes = with_bucket(df, "ts", choose_width(df, "ts", target_rows=100)).groupBy("_bk").count()
+    assert sizes.agg({"count": "max"}).first()[0] <= 200

@@ -21,22 +21,28 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tideline.session import rows_per_bucket
 
 BUCKET = "_bk"
 
 
-_WIDTHS: dict[tuple, tuple[int, int, int]] = {}
+# Parts into which an order column is cut by rank to see where its rows are dense.
+PARTS = 64
 
+_WIDTHS: dict[tuple, tuple[int, list[int]]] = {}
 
-def choose_width(df: DataFrame, col: str, target_rows: int | None = None, minimum: int = 1) -> int:
-    """Bucket width (in units of ``col``) giving about ``target_rows`` rows per bucket.
 
-    One small aggregate job; only three numbers reach the driver.  The
-    numbers are remembered per (plan, column) for the session, since several
-    passes of one job bucket the same rows; a stale value after the data
-    changes only affects bucket sizes, never results.
+def choose_width(df: DataFrame, col: str, target_rows: int | None = None, minimum: int = 1) -> int:
+    """Bucket width (in units of ``col``) giving at most about ``target_rows`` rows per bucket.
+
+    The column's quantiles show its densest stretch, and the width is set by that
+    stretch, so a few far-off values do not widen the buckets that hold all other
+    rows.  Rows with equal values stay together.  One small aggregate job; only
+    the quantiles reach the driver.  They are remembered per (plan, column) for
+    the session, since several passes of one job bucket the same rows; a stale
+    value after the data changes only affects bucket sizes, never results.
     """
     if target_rows is None:
         target_rows = rows_per_bucket(df.sparkSession)
@@ -44,14 +50,15 @@ def choose_width(df: DataFrame, col: str, target_rows: int | None = None, minimu
     if key not in _WIDTHS:
         if len(_WIDTHS) > 512:
             _WIDTHS.clear()
-        lo, hi, n = df.agg(F.min(col), F.max(col), F.count(col)).first()
-        _WIDTHS[key] = (int(lo or 0), int(hi or 0), int(n or 0))
-    lo, hi, n = _WIDTHS[key]
+        n, edges = df.agg(F.count(col), F.percentile_approx(col, [i / PARTS for i in range(PARTS + 1)], 10_000)).first()
+        _WIDTHS[key] = (int(n), [int(e) for e in edges or ()])
+    n, edges = _WIDTHS[key]
     if not n:
         return max(1, minimum)
-    span = hi - lo + 1
-    buckets = max(1, -(-n // max(1, target_rows)))
-    return max(minimum, -(-span // buckets), 1)
+    if n <= target_rows:
+        return max(minimum, edges[-1] - edges[0] + 1)
+    densest = min((b - a for a, b in zip(edges, edges[1:]) if b > a), default=1)
+    return max(minimum, int(densest * PARTS * target_rows / n), 1)
 
 
 def bucket_of(col: str | Column, width: int) -> Column:
@@ -84,18 +91,36 @@ def join_on(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "
     return out.drop(*[f"_r_{c}" for c in cols])
 
 
+def _placed(df: DataFrame, keys: Sequence[str], bucket: str) -> tuple[DataFrame, list[str], str]:
+    """``df`` with non-null copies of its keys and bucket, and the names of these.
+
+    Joining and windowing on the same plain columns lets one shuffle of the rows
+    serve both; null-safe comparisons would need another.
+    """
+    made = {}
+    for i, k in enumerate(keys):
+        kind = df.schema[k].dataType
+        value, default = (F.col(k), F.lit(0).cast(kind)) if isinstance(kind, T.NumericType) else (F.col(k).cast("string"), F.lit(""))
+        made[f"_k{i}"] = F.coalesce(value, default)
+        if df.schema[k].nullable:
+            made[f"_n{i}"] = F.col(k).isNull()
+    return df.withColumns({**made, "_kb": F.coalesce(F.col(bucket).cast("long"), F.lit(-(1 << 63)))}), list(made), "_kb"
+
+
 def with_ordinal(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                  bucket: str = BUCKET, name: str = "rn") -> DataFrame:
     """1-based position of each row within its key, in ``order``.
 
     ``bucket`` must be non-decreasing in ``order`` within a key.
     """
-    counts = df.groupBy(*keys, bucket).agg(F.count(F.lit(1)).alias("_n"))
-    prior = Window.partitionBy(*_keyed(keys)).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    base = counts.select(*keys, bucket, F.coalesce(F.sum("_n").over(prior), F.lit(0)).alias("_base"))
-    inner = Window.partitionBy(*_keyed(keys), F.col(bucket)).orderBy(*order)
-    joined = join_on(df, base, [*keys, bucket])
-    return joined.withColumn(name, F.col("_base") + F.row_number().over(inner)).drop("_base")
+    columns = df.columns
+    df, at, place = _placed(df, keys, bucket)
+    counts = df.groupBy(*at, place).agg(F.count(F.lit(1)).alias("_n"))
+    prior = Window.partitionBy(*at).orderBy(place).rowsBetween(Window.unboundedPreceding, -1)
+    base = counts.select(*at, place, F.coalesce(F.sum("_n").over(prior), F.lit(0)).alias("_base"))
+    inner = Window.partitionBy(*at, place).orderBy(*order)
+    joined = df.join(base, [*at, place])
+    return joined.select(*[c for c in columns if c != name], (F.col("_base") + F.row_number().over(inner)).alias(name))
 
 
 # ---------------------------------------------------------------------------
@@ -174,33 +199,29 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
     With ``inclusive=False`` a row sees only the rows before it.
     """
     order = [F.col(o) if isinstance(o, str) else o for o in order]
+    columns = df.columns
+    df, at, place = _placed(df, keys, bucket)
     parts = [_partial(kind, e, order).alias(f"_p_{name}") for name, kind, e in specs if kind != "set"]
-    small = df.groupBy(*keys, bucket).agg(F.count(F.lit(1)).alias("_rows"), *parts)
+    small = df.groupBy(*at, place).agg(F.count(F.lit(1)).alias("_rows"), *parts)
     for name, kind, e in specs:
         if kind == "set":
             # only the values first seen in each bucket, so the running union over
             # buckets never holds more than the key's distinct values
-            firsts = df.where(e.isNotNull()).groupBy(*keys, e.alias("_v")).agg(F.min(bucket).alias(bucket))
-            news = firsts.groupBy(*keys, bucket).agg(F.collect_list("_v").alias(f"_p_{name}"))
-            small = join_on(small, news, [*keys, bucket], "left")
-    before_w = Window.partitionBy(*_keyed(keys)).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    upto_w = Window.partitionBy(*_keyed(keys)).orderBy(bucket).rowsBetween(Window.unboundedPreceding, 0)
-    prefix_cols = []
-    for name, kind, _ in specs:
-        w = upto_w if kind == "first" else before_w
-        prefix_cols.append(_prefix(kind, F.col(f"_p_{name}"), w).alias(f"_b_{name}"))
-    prefix = small.select(*keys, bucket, *prefix_cols)
-    joined = join_on(df, prefix, [*keys, bucket])
+            firsts = df.where(e.isNotNull()).groupBy(*at, e.alias("_v")).agg(F.min(place).alias(place))
+            news = firsts.groupBy(*at, place).agg(F.collect_list("_v").alias(f"_p_{name}"))
+            small = small.join(news, [*at, place], "left")
+    before_w = Window.partitionBy(*at).orderBy(place).rowsBetween(Window.unboundedPreceding, -1)
+    upto_w = Window.partitionBy(*at).orderBy(place).rowsBetween(Window.unboundedPreceding, 0)
+    prefix = small.select(*at, place, *[_prefix(kind, F.col(f"_p_{name}"), upto_w if kind == "first" else before_w)
+                                        .alias(f"_b_{name}") for name, kind, _ in specs])
     end = 0 if inclusive else -1
-    in_w = Window.partitionBy(*_keyed(keys), F.col(bucket)).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
-    out = joined
-    for name, kind, e in specs:
-        before = F.col(f"_b_{name}")
-        if kind == "first":
-            out = out.withColumn(name, before)
-        else:
-            out = out.withColumn(name, _combine(kind, before, _inner(kind, e, in_w)))
-    return out.drop(*[f"_b_{name}" for name, _, _ in specs])
+    in_w = Window.partitionBy(*at, place).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
+    # the value inside the bucket is a column of its own, so that its window is computed once
+    inside = df.join(prefix, [*at, place]).withColumns(
+        {f"_i_{name}": _inner(kind, e, in_w) for name, kind, e in specs if kind != "first"})
+    return inside.select(*[c for c in columns if c not in {name for name, _, _ in specs}], *[
+        (F.col(f"_b_{name}") if kind == "first" else _combine(kind, F.col(f"_b_{name}"), F.col(f"_i_{name}"))).alias(name)
+        for name, kind, _ in specs])
 
 
 def neighbor(df: DataFrame, keys: Sequence[str], offset: int, cols: Sequence[str],

@@ -39,15 +39,19 @@ def read_latest(spark, path: str, key_cols: Sequence[str]) -> DataFrame:
     return t.join(newest, [*key_cols, "_version"]).drop("_version")
 
 
+# Keep spaces around a value, and quote so that commas, quotes and line breaks in it survive.
+CSV = {"header": "false", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"'}
+
+
 def write_csv_folder(df: DataFrame, path: str) -> None:
-    """A folder of headerless comma-separated files; a null is an empty field."""
-    df.write.mode("errorifexists").option("header", "false").option("nullValue", "") \
-        .option("emptyValue", "\"\"").csv(path)
+    """A folder of headerless comma-separated files; a null is an empty field, an empty text is quoted."""
+    df.write.mode("errorifexists").options(**CSV, nullValue="", emptyValue='""').csv(path)
 
 
 def read_csv_folder(spark, path: str, schema: T.StructType | str) -> DataFrame:
-    """Read a headerless CSV folder with a declared schema."""
-    return spark.read.schema(schema).option("header", "false").option("mode", "FAILFAST").csv(path)
+    """Read a headerless CSV folder with a declared schema; each file is read by one task, since values may span lines."""
+    # any mark that no value holds tells an empty field from a quoted empty text
+    return spark.read.schema(schema).options(**CSV, mode="FAILFAST", multiLine="true", nullValue="\0").csv(path)
 
 
 def json_records(df: DataFrame, key_col: str, value_cols: Sequence[str]) -> DataFrame:
