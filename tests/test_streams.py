@@ -59,14 +59,26 @@ def test_sensor_json_export(spark, tables):
     assert_same(decoded, rows_of_duck(duck(tables), "SELECT id, id, ts, vc FROM sensor_readings"))
 
 
-def test_keyed_process_totals(spark, sf001):
+def test_keyed_process_covers_every_reading(spark, sf001):
     out = streams.keyed_process_alerts(spark, sf001)
-    totals = out.where("kind = 'total'")
-    assert totals.count() == read_table(spark, sf001, "sensor_readings").count()
-    last = totals.groupBy("id").agg(F.max("value").alias("v"))
-    expected = rows_of_duck(duck(sf001), "SELECT id, coalesce(sum(vc::BIGINT), 0) FROM sensor_readings GROUP BY id")
-    assert_same(rows_of_spark(last), expected)
-    assert out.where("kind = 'alert'").count() > 0
+    readings = read_table(spark, sf001, "sensor_readings")
+    assert_same(rows_of_spark(out.where("kind <> 'alert'").select("seq")), rows_of_spark(readings.select("seq")))
+    assert out.where("kind = 'late'").count() > 0
+
+
+@pytest.mark.parametrize("files", [1, 4])
+def test_level_alerts_do_not_depend_on_batches(spark, files):
+    # (ts, level): made up so that alarms go off between readings, are cancelled at the last moment, and pend at the end
+    readings = [(0, 50), (1000, 20), (5001, 5), (6000, 40), (11_000, 10), (12_000, None), (13_000, 31), (2000, 7), (30_000, 90), (28_000, 3)]
+    start, folder = 1_700_000_000_000, fresh_dir(spark, "readings")
+    schema = "id string, ts long, seq long, vc int"
+    size = -(-len(readings) // files)
+    for i in range(files):
+        part = [("a", start + ts, seq, vc) for seq, (ts, vc) in enumerate(readings) if seq // size == i]
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(folder)
+    out = streams.level_alerts(spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder))
+    got = sorted((r.kind, r.ts - start, r.value) for r in out.where("kind <> 'total'").collect())
+    assert got == [("alert", 5000, 70), ("alert", 18_000, 156), ("alert", 35_000, 249), ("late", 2000, 7)]
 
 
 def test_running_history_stream_matches_batch(spark, sf001):

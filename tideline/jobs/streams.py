@@ -18,6 +18,7 @@ from tideline.session import fresh_dir
 from tideline.sources.sinks import (append_version, json_records, publish, read_csv_folder, read_latest, read_topic,
                                     write_csv_folder)
 from tideline.sources.tables import read_stream, read_table
+from tideline.streaming.operators import divert_late_rows_stream
 from tideline.streaming.processors import HISTORY_SCHEMA, LEVEL_ALERT_SCHEMA, HistoryProcessor, LevelAlertProcessor
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -176,21 +177,38 @@ def sensor_json_export(spark: SparkSession, tables_dir: str, target: str | None
 # ---------------------------------------------------------------------------
 # User-written per-key logic with state and timers
 
-def keyed_process_alerts(spark: SparkSession, tables_dir: str, delay_s: int = 3) -> DataFrame:
-    """Per-sensor stateful processing with event-time timers over the log as a stream.
+# Sensor id and time of the row that closes a stored log, so that the watermark passes all real readings.
+END_OF_LOG, END_OF_TIME = "", 4_102_444_800_000
 
-    Emits the running total after every reading and an alert row whenever a
-    high reading is not cancelled by a low one within five seconds (see
-    :class:`LevelAlertProcessor`).
+
+def level_alerts(readings: DataFrame, delay_ms: int = 3000) -> DataFrame:
+    """Running totals and timer alerts of a finite stream of readings, late ones set apart.
+
+    Rows are (id, kind, seq, ts, value).  A reading more than ``delay_ms`` behind the
+    largest time that arrived before it is late: it is returned as kind ``late`` with
+    its level.  Every other reading gives a ``total``, and alarms give ``alert`` rows
+    (see :class:`LevelAlertProcessor`).
     """
+    spark = readings.sparkSession
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    out, ck = fresh_dir(spark, "keyed-process"), fresh_dir(spark, "keyed-process-checkpoint")
-    src = (read_stream(spark, tables_dir, "sensor_readings").select("id", "ts", "seq", "vc")
-           .withColumn("et", F.timestamp_millis("ts")).withWatermark("et", f"{delay_s} seconds"))
-    alerts = src.groupBy("id").transformWithStateInPandas(LevelAlertProcessor(), LEVEL_ALERT_SCHEMA,
-                                                          "append", "EventTime")
-    _run(alerts.writeStream.format("parquet").option("path", out), ck)
-    return spark.read.parquet(out)
+    on_time, late, marks, first, second, out = (fresh_dir(spark, f"level-alerts-{n}") for n in
+                                                ("on-time", "late", "marks", "divert-checkpoint", "checkpoint", "out"))
+    divert_late_rows_stream(readings.select("id", "ts", "seq", "vc"), on_time, late, marks, first, delay=delay_ms)
+    stored = spark.read.parquet(on_time)
+    end = spark.createDataFrame([(END_OF_LOG, END_OF_TIME, -1)], "id string, ts long, seq long")
+    append_version(end.withColumns({"vc": F.lit(None).cast("int"), "batch_id": F.lit(-1)}), on_time)
+    # one millisecond more than rows can be late, as a row right at the watermark would be dropped
+    rows = spark.readStream.schema(stored.schema).parquet(on_time).select("id", "ts", "seq", "vc") \
+        .withColumn("et", F.timestamp_millis("ts")).withWatermark("et", f"{delay_ms + 1} milliseconds")
+    alerts = rows.groupBy("id").transformWithStateInPandas(LevelAlertProcessor(), LEVEL_ALERT_SCHEMA, "append", "EventTime")
+    _run(alerts.writeStream.format("parquet").option("path", out), second)
+    apart = spark.read.parquet(late).select("id", F.lit("late").alias("kind"), "seq", "ts", F.col("vc").cast("long").alias("value"))
+    return spark.read.schema(LEVEL_ALERT_SCHEMA).parquet(out).where(F.col("id") != END_OF_LOG).union(apart)
+
+
+def keyed_process_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-sensor totals, timer alerts and late readings over the stored sensor log read as a stream."""
+    return level_alerts(read_stream(spark, tables_dir, "sensor_readings"))
 
 
 def running_history_stream(stream: DataFrame, out_path: str, checkpoint: str) -> None:
