@@ -188,6 +188,11 @@ def _search(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.Recor
             names=["key", "page_id", "file", "start", "length"])
 
 
+def _tasks(spark: SparkSession) -> int:
+    """A fixed number of tasks: positions are few bytes but stand for much reading, so they must not be merged by size."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def look_up(urls: DataFrame, url: str, index: DataFrame, folder: str) -> DataFrame:
     """Captures of the given URLs, each once; URLs that were never captured have none.
 
@@ -196,7 +201,7 @@ def look_up(urls: DataFrame, url: str, index: DataFrame, folder: str) -> DataFra
     ranges = sorted((r["first"].encode(), r["last"].encode(), r["file"]) for r in index.collect())
     keys = urls.select(url_key(F.col(url)).alias("key")).distinct()
     placed = keys.mapInArrow(partial(_choose_files, ranges=ranges), "key string, file string")
-    return placed.repartitionByRange("file", "key").sortWithinPartitions("file", "key") \
+    return placed.repartitionByRange(_tasks(urls.sparkSession), "file", "key").sortWithinPartitions("file", "key") \
         .mapInArrow(partial(_search, folder=folder), CAPTURE)
 
 
@@ -218,7 +223,7 @@ def _read(batches: Iterator[pa.RecordBatch], folder: str, with_payload: bool) ->
 
 def read_records(captures: DataFrame, folder: str, with_payload: bool = True) -> DataFrame:
     """The records of some captures, read by position; a revisit has size and digest of the payload it refers to, but no payload."""
-    return captures.select("file", "start", "length").repartitionByRange("file", "start").sortWithinPartitions("file", "start") \
+    return captures.select("file", "start", "length").repartitionByRange(_tasks(captures.sparkSession), "file", "start").sortWithinPartitions("file", "start") \
         .mapInArrow(partial(_read, folder=folder, with_payload=with_payload), RECORD)
 
 
