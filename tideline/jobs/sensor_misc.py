@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tideline.functions.scalars import id_parts, upper_or_null as upper_text
@@ -184,15 +184,22 @@ def level_ranking(spark: SparkSession, tables_dir: str, time_width_ms: int = 360
     """All distinct readings as one sorted set scored by level: place 1 is the highest level,
     ties by id (binary order) then ts.
 
-    The global order is numbered with bucketed prefix counts; buckets are
-    (level, id, hour of ts), consistent with the order, so no single task
-    sorts the whole set.
+    A place is the number of readings at higher levels, plus those of earlier ids at
+    the same level, plus the position among the id's readings at that level, which is
+    counted in buckets of time.  Only the table of distinct levels meets in one task.
     """
     m = readings(spark, tables_dir).where(F.col("vc").isNotNull()).select("id", "ts", "vc").distinct()
-    b = m.withColumn("_bk", F.struct((-F.col("vc")).alias("nvc"), F.col("id"),
-                                     F.floor(F.col("ts") / F.lit(time_width_ms)).alias("tb")))
-    n = with_ordinal(b, [], [F.col("vc").desc(), F.col("id"), F.col("ts")], "_bk", "place")
-    return n.select("id", "ts", "vc", "place")
+
+    def before(w) -> Column:
+        return F.coalesce(F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    per_id = m.groupBy("vc", "id").agg(F.count("*").alias("n"))
+    levels = per_id.groupBy("vc").agg(F.sum("n").alias("n")).select("vc", before(Window.orderBy(F.desc("vc"))).alias("higher"))
+    ids = per_id.select("vc", "id", before(Window.partitionBy("vc").orderBy("id")).alias("earlier"))
+    timed = m.withColumn("_bk", F.floor(F.col("ts") / F.lit(time_width_ms)))
+    at = with_ordinal(timed, ["vc", "id"], ["ts"], "_bk", "at")
+    return at.join(ids, ["vc", "id"]).join(levels, "vc") \
+        .select("id", "ts", "vc", (F.col("higher") + F.col("earlier") + F.col("at")).alias("place"))
 
 
 LEVEL_RANKING_SQL = """
