@@ -163,3 +163,48 @@ def catalog_table_sample(spark: SparkSession, tables_dir: str, n: int = 10,
     name = register_table(spark, catalog, database, "behaviors", tables_dir)
     return spark.table(name).limit(n)
 
+
+
+def user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For the visitors first seen on each UTC+8 day, how many view a page again on each later day."""
+    day = F.floor((F.col("ts") + 8 * 3600) / F.lit(86400)).cast("int")
+    seen = page_view_rows(behaviors(spark, tables_dir)).select("user_id", day.alias("day")).distinct()
+    first = seen.groupBy("user_id").agg(F.min("day").alias("cohort"))
+    counts = seen.join(first, "user_id").groupBy("cohort", (F.col("day") - F.col("cohort")).alias("day_no")) \
+        .agg(F.count(F.lit(1)).alias("users"))
+    sizes = first.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
+    return counts.join(sizes, "cohort").select(
+        F.date_format(F.date_from_unix_date("cohort"), "yyyy-MM-dd").alias("cohort_day"), "day_no", "cohort_size", "users")
+
+
+USER_RETENTION_SQL = """
+WITH d AS (SELECT DISTINCT user_id, (ts + 28800) // 86400 AS day FROM behaviors WHERE behavior = 'pv'),
+f AS (SELECT user_id, min(day) AS cohort FROM d GROUP BY user_id),
+s AS (SELECT cohort, count(*) AS cohort_size FROM f GROUP BY cohort)
+SELECT strftime(DATE '1970-01-01' + cohort::INTEGER, '%Y-%m-%d') AS cohort_day, (day - cohort)::INTEGER AS day_no,
+       cohort_size, count(*) AS users
+FROM d JOIN f USING (user_id) JOIN s USING (cohort) GROUP BY cohort, day - cohort, cohort_size
+"""
+
+
+def item_conversion_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per viewed item, the users who viewed it, then put it in the cart, then bought it; ties count as in order."""
+    rows, key = behaviors(spark, tables_dir), ["user_id", "item_id"]
+    step = page_view_rows(rows).groupBy(*key).agg(F.min("ts").alias("reached"))
+    counts = step.groupBy("item_id").agg(F.count(F.lit(1)).alias("viewers"))
+    for behavior, name in (("cart", "carters"), ("buy", "buyers")):
+        step = rows.where(F.col("behavior") == behavior).select(*key, "ts").join(step, key) \
+            .where("ts >= reached").groupBy(*key).agg(F.min("ts").alias("reached"))
+        counts = counts.join(step.groupBy("item_id").agg(F.count(F.lit(1)).alias(name)), "item_id", "left")
+    return counts.select("item_id", "viewers", *(F.coalesce(n, F.lit(0)).alias(n) for n in ("carters", "buyers")))
+
+
+ITEM_CONVERSION_FUNNEL_SQL = """
+WITH v AS (SELECT user_id, item_id, min(ts) AS t FROM behaviors WHERE behavior = 'pv' GROUP BY ALL),
+c AS (SELECT user_id, item_id, min(ts) AS t FROM behaviors b JOIN v USING (user_id, item_id)
+      WHERE behavior = 'cart' AND ts >= t GROUP BY ALL),
+o AS (SELECT user_id, item_id, min(ts) AS t FROM behaviors b JOIN c USING (user_id, item_id)
+      WHERE behavior = 'buy' AND ts >= t GROUP BY ALL)
+SELECT item_id, count(*) AS viewers, count(c.t) AS carters, count(o.t) AS buyers
+FROM v LEFT JOIN c USING (user_id, item_id) LEFT JOIN o USING (user_id, item_id) GROUP BY item_id
+"""
