@@ -1,13 +1,14 @@
 """Jobs that write to stores: idempotent reruns, side outputs, quarantine, key-value stores."""
 
-import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from tideline.jobs import ads, outputs, sensor_misc, shop, telemetry
+from tideline.jobs import logins, orders, outputs, sensor_misc, sensor_patterns, shop, streams, telemetry
 from tideline.session import fresh_dir
-from tideline.sources.kv import FolderKeyValueStore
+from tideline.sources.kv import read_entries
+from tideline.sources.sinks import read_topic
 from tideline.sources.tables import read_table
 
 from .compare import assert_same, rows_of_duck, rows_of_spark
@@ -17,8 +18,7 @@ from .conftest import duck
 def test_hot_items_upsert_rerun_keeps_one_row_per_key(spark, sf001):
     out = fresh_dir(spark, "hot-items")
     outputs.hot_items_to_table(spark, sf001, out)
-    outputs.hot_items_to_table(spark, sf001, out)
-    t = outputs.read_hot_items_table(spark, out)
+    t = outputs.hot_items_to_table(spark, sf001, out)
     assert t.groupBy("w_end", "rk").count().where("count > 1").count() == 0
     assert_same(rows_of_spark(t), rows_of_duck(duck(sf001), shop.HOT_ITEMS_SQL))
 
@@ -51,20 +51,63 @@ def test_routes_are_separate_outputs(spark, odd):
     assert total == sensor_misc.route_readings(spark, odd).count()
 
 
-def test_key_value_stores(spark, sf001, tmp_path):
-    root = str(tmp_path / "kv")
-
-    def client():
-        return FolderKeyValueStore(root)
-
-    outputs.latest_readings_to_store(spark, sf001, client)
-    outputs.latest_readings_to_store(spark, sf001, client)        # a rerun sets every key again
-    store = FolderKeyValueStore(root)
-    latest = {r.id: r for r in sensor_misc.latest_reading_by_arrival(spark, sf001).collect()}
-    assert set(store.keys()) == set(latest)
-    for k, r in latest.items():
-        assert json.loads(store.get(k)) == {"id": r.id, "ts": r.ts, "vc": r.vc, "seq": r.seq}
-    outputs.reading_history_to_store(spark, sf001, client)
-    outputs.reading_history_to_store(spark, sf001, client)        # replay does not append twice
-    n = read_table(spark, sf001, "sensor_readings").count()
-    assert sum(len(store.get("list_" + k)) for k in latest) == n
+STORED = [
+    (outputs.latest_readings_to_store, sensor_misc.LATEST_READING_BY_ARRIVAL_SQL),
+    (outputs.reading_history_to_store, sensor_misc.READING_HISTORY_BY_ID_SQL),
+    (outputs.distinct_readings_to_store, sensor_misc.DISTINCT_READINGS_BY_ID_SQL),
+    (outputs.level_ranking_to_store, sensor_misc.LEVEL_RANKING_SQL),
+    (outputs.sensor_status_to_store, sensor_misc.SENSOR_STATUS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", STORED, ids=[c[0].__name__ for c in STORED])
+def test_structures_hold_each_entry_once_after_a_rerun(spark, odd, job, sql):
+    store = fresh_dir(spark, "store")
+    job(spark, odd, store)
+    assert_same(rows_of_spark(job(spark, odd, store)), rows_of_duck(duck(odd), sql))
+    entries = read_entries(spark, store)
+    assert entries.count() == entries.select("name", "field").distinct().count() > 0
+
+
+DELIVERED = [
+    (outputs.late_window_outputs, sensor_patterns.LATE_WINDOW_SUMS_SQL),
+    (outputs.pattern_timeout_outputs, sensor_patterns.PATTERN_WITHIN_TIMEOUTS_SQL),
+    (outputs.pattern_late_outputs, sensor_patterns.PATTERN_LATE_ROWS_SQL),
+    (outputs.route_outputs, sensor_misc.ROUTE_READINGS_SQL),
+    (orders.settlement_exceptions, orders.SETTLEMENT_EXCEPTIONS_SQL),
+    (streams.open_orders_log, streams.OPEN_ORDERS_LOG_SQL),
+    (streams.live_hot_items, shop.HOT_ITEMS_SQL),
+    (logins.live_login_failures, logins.LOGIN_FAILURES_EVENT_TIME_SQL),
+    (shop.bought_together, shop.BOUGHT_TOGETHER_SQL),
+    (sensor_patterns.pattern_skip_to_next, sensor_patterns.PATTERN_SKIP_TO_NEXT_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", DELIVERED, ids=[c[0].__name__ for c in DELIVERED])
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_delivered_rows_match_sql(spark, job, sql, which):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], which)
+    assert_same(rows_of_spark(job(spark, tables)), rows_of_duck(duck(tables), sql))
+
+
+def test_exceptions_are_keyless_records_in_the_partition_the_caller_chose(spark, odd):
+    topic = fresh_dir(spark, "exceptions")
+    orders.settlement_exceptions(spark, odd, topic, F.when(F.col("reason") == "no_receipt", 0).otherwise(1))
+    records = read_topic(spark, topic)
+    assert records.where("key is not null").count() == 0
+    assert {(r.partition, "no_receipt" in r.value) for r in records.collect()} == {(0, True), (1, False)}
+
+
+def test_late_sign_in_withdraws_an_alert_across_restarts(spark):
+    """Sign-ins made up for the test: a success arrives last but lies between the two failures."""
+    log, changes, ck = (fresh_dir(spark, n) for n in ("sign-ins", "alerts", "alerts-checkpoint"))
+    schema = "user_id long, ip string, event_type string, ts long, seq long"
+
+    def arrive(*rows):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(log)
+        logins.watch_login_failures(spark.readStream.schema(schema).parquet(log), changes, ck)
+        return sorted(tuple(r) for r in logins.standing_alerts(spark.read.parquet(changes)).collect())
+
+    assert arrive((1, None, "fail", 59, 1), (1, None, "fail", 60, 5), (2, None, "fail", 60, 6)) == [(1, 1, 5, 59, 60)]
+    assert arrive((1, None, "fail", 61, 7), (2, None, "fail", 62, 8)) == [(1, 1, 5, 59, 60), (1, 5, 7, 60, 61)]
+    assert arrive((1, None, "success", 59, 9)) == [(1, 5, 7, 60, 61)]

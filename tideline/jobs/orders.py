@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.operators.joins import interval_join, window_join
 from tideline.operators.sequence import rolling
 from tideline.operators.windows import sessions
 from tideline.plans.ordered import join_on
+from tideline.session import fresh_dir
+from tideline.sources.sinks import json_records, publish, read_topic
 from tideline.sources.tables import read_table
 
 
@@ -105,6 +107,50 @@ SELECT tx_id, order_id, pay_ts, receipt_ts, pay_channel FROM p JOIN r USING (tx_
 """
 
 
+def unsettled(pays: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Payments without a receipt and receipts without a payment, as (reason, order_id, tx_id, ts).
+
+    A null or empty transaction id matches nothing; such rows stay out of the joins, where
+    they would all meet in one task.
+    """
+    paid = pays.groupBy("order_id", "tx_id").agg(F.min("ts").alias("ts"))
+    received = receipts.groupBy("tx_id").agg(F.min("ts").alias("ts"))
+    usable = F.coalesce(F.col("tx_id") != "", F.lit(False))
+
+    def unmatched(rows: DataFrame, others: DataFrame) -> DataFrame:
+        return rows.where(usable).join(others.where(usable).select("tx_id"), "tx_id", "left_anti") \
+            .unionByName(rows.where(~usable))
+
+    return unmatched(paid, received).select(F.lit("no_receipt").alias("reason"), "order_id", "tx_id", "ts").union(
+        unmatched(received, paid).select(F.lit("no_payment"), F.lit(None).cast("long"), "tx_id", "ts"))
+
+
+def settlement_exceptions(spark: SparkSession, tables_dir: str, target: str | None = None,
+                          partition: Column | None = None) -> DataFrame:
+    """Unsettled payments and receipts, published as JSON records without a key; the records' rows.
+
+    ``target`` is a topic or a folder standing in for one (see :func:`tideline.sources.sinks.publish`);
+    ``partition`` computes each record's topic partition from its columns.
+    """
+    rows = unsettled(pays(spark, tables_dir), receipts(spark, tables_dir))
+    target = target or fresh_dir(spark, "settlement-exceptions")
+    publish(json_records(rows, None, rows.columns, partition), target)
+    if target.startswith("kafka://"):
+        return rows
+    fields = "reason string, order_id long, tx_id string, ts long"
+    return read_topic(spark, target).select(F.from_json("value", fields).alias("row")).select("row.*")
+
+
+SETTLEMENT_EXCEPTIONS_SQL = """
+WITH p AS (SELECT * FROM order_events WHERE event_type = 'pay')
+SELECT 'no_receipt' AS reason, order_id, tx_id, min(ts) AS ts FROM p
+WHERE tx_id IS NULL OR tx_id = '' OR tx_id NOT IN (SELECT tx_id FROM receipts WHERE tx_id IS NOT NULL) GROUP BY order_id, tx_id
+UNION ALL
+SELECT 'no_payment', NULL, tx_id, min(ts) FROM receipts
+WHERE tx_id IS NULL OR tx_id = '' OR tx_id NOT IN (SELECT tx_id FROM p WHERE tx_id IS NOT NULL) GROUP BY tx_id
+"""
+
+
 def window_join_payments(spark: SparkSession, tables_dir: str, size_s: int = 5) -> DataFrame:
     """Pays paired with receipts of the same transaction in the same five-second window."""
     p = pays(spark, tables_dir).where(F.col("tx_id").isNotNull())

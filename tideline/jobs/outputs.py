@@ -1,44 +1,54 @@
 """Jobs that deliver results to stores: keyed upserts, side outputs, quarantines,
 key-value stores and restartable streams.
 
-Each function runs the corresponding job end to end into folders or
-clients given by the caller; the matching functions in the other job
-modules compute the same rows without writing.
+Each function runs the corresponding job end to end and returns what was
+stored.  Outputs go to the folders or clients given by the caller, or to new
+folders under the session's shared folder; the matching functions in the other
+job modules compute the same rows without writing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.jobs import ads, sensor_misc, sensor_patterns, shop, telemetry
-from tideline.sources.sinks import append_version, read_latest, write_key_values
-from tideline.sources.tables import read_stream, read_table
+from tideline.session import fresh_dir
+from tideline.sources.kv import ClientFactory, read_entries, write_entries
+from tideline.sources.sinks import append_version, read_latest
+from tideline.sources.tables import read_stream
+
+
+def save(df: DataFrame, path: str | None, label: str) -> DataFrame:
+    """Write to a new folder and read it back."""
+    path = path or fresh_dir(df.sparkSession, label)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def hot_items_to_table(spark: SparkSession, tables_dir: str, out_path: str, n: int = 3) -> None:
+def hot_items_to_table(spark: SparkSession, tables_dir: str, out_path: str | None = None, n: int = 3) -> DataFrame:
     """Hot items upserted into a table keyed by (w_end, rk): each run appends a version and
     a window's ranks are read from its newest version, so a rerun replaces them."""
+    out_path = out_path or fresh_dir(spark, "hot-items")
     append_version(shop.hot_items(spark, tables_dir, n), out_path)
-
-
-def read_hot_items_table(spark: SparkSession, out_path: str) -> DataFrame:
     return read_latest(spark, out_path, ["w_end"]).select("w_start", "w_end", "item_id", "item_count", "rk")
 
 
-def ingest_app_events(spark: SparkSession, tables_dir: str, valid_path: str, quarantine_path: str,
-                      checkpoint: str, files_per_trigger: int | None = None) -> None:
-    """Stream the raw telemetry log into a typed table and a quarantine of invalid records.
+def ingest_app_events(spark: SparkSession, tables_dir: str, valid_path: str | None = None,
+                      quarantine_path: str | None = None, checkpoint: str | None = None,
+                      files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the raw telemetry log into a typed table and a quarantine of invalid records; the typed rows.
 
     Both outputs of a micro-batch are appended with its batch id and a
     version; a replayed batch writes a newer version that replaces it when
     read (:func:`read_ingested`), so stops and restarts lose nothing and
     duplicate nothing.
     """
+    valid_path = valid_path or fresh_dir(spark, "app-events")
+    quarantine_path = quarantine_path or fresh_dir(spark, "app-events-quarantine")
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = telemetry.parse_app_events(batch).cache()
+        parsed = telemetry.parse_app_events(batch).persist()
         version = append_version(telemetry.valid_app_events(parsed).withColumn("batch_id", F.lit(batch_id)),
                                  valid_path)
         append_version(telemetry.quarantined_app_events(parsed).withColumn("batch_id", F.lit(batch_id)),
@@ -46,9 +56,11 @@ def ingest_app_events(spark: SparkSession, tables_dir: str, valid_path: str, qua
         parsed.unpersist()
 
     stream = read_stream(spark, tables_dir, "app_events", files_per_trigger)
-    q = (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    q = (stream.writeStream.foreachBatch(write)
+         .option("checkpointLocation", checkpoint or fresh_dir(spark, "app-events-checkpoint"))
          .trigger(availableNow=True).start())
     q.awaitTermination()
+    return read_ingested(spark, valid_path).drop("batch_id")
 
 
 def read_ingested(spark: SparkSession, path: str) -> DataFrame:
@@ -56,72 +68,99 @@ def read_ingested(spark: SparkSession, path: str) -> DataFrame:
     return read_latest(spark, path, ["batch_id"])
 
 
-def ad_click_blacklist_outputs(spark: SparkSession, tables_dir: str, counts_path: str, blacklist_path: str,
-                               limit: int = 100) -> None:
-    """Click counts and the separate blacklist output (one row per user, ad and day at the limit)."""
-    counts = ads.ad_click_blacklist(spark, tables_dir, limit).cache()
-    counts.write.mode("errorifexists").parquet(counts_path)
-    ads.blacklist(counts).write.mode("errorifexists").parquet(blacklist_path)
-    counts.unpersist()
+def ad_click_blacklist_outputs(spark: SparkSession, tables_dir: str, counts_path: str | None = None,
+                               blacklist_path: str | None = None, limit: int = 100) -> DataFrame:
+    """Click counts and the separate blacklist output (one row per user, ad and day at the limit); the counts."""
+    counts = save(ads.ad_click_blacklist(spark, tables_dir, limit), counts_path, "click-counts")
+    save(ads.blacklist(counts), blacklist_path, "blacklist")
+    return counts
 
 
-def route_outputs(spark: SparkSession, tables_dir: str, out_path: str) -> None:
-    """Each route of the sensor log written as its own output folder (``route=<name>``)."""
-    sensor_misc.route_readings(spark, tables_dir).write.mode("errorifexists").partitionBy("route").parquet(out_path)
+def route_outputs(spark: SparkSession, tables_dir: str, out_path: str | None = None,
+                  routes: list[tuple[str, Column]] | None = None) -> DataFrame:
+    """Each route of the sensor log written as its own output folder (``route=<name>``); all routed rows."""
+    out_path = out_path or fresh_dir(spark, "routes")
+    routed = sensor_misc.route_readings(spark, tables_dir, routes)
+    routed.write.mode("errorifexists").partitionBy("route").parquet(out_path)
+    return spark.read.schema(routed.schema).parquet(out_path).select(*routed.columns)
 
 
-def late_window_outputs(spark: SparkSession, tables_dir: str, sums_path: str, late_path: str) -> None:
-    """Window totals with their late-data side output written next to them."""
-    sensor_patterns.late_window_sums(spark, tables_dir).write.mode("errorifexists").parquet(sums_path)
-    sensor_patterns.late_rows(spark, tables_dir).write.mode("errorifexists").parquet(late_path)
+def late_window_outputs(spark: SparkSession, tables_dir: str, sums_path: str | None = None,
+                        late_path: str | None = None) -> DataFrame:
+    """Window totals with their late-data side output written next to them; the totals."""
+    save(sensor_patterns.late_rows(spark, tables_dir), late_path, "late-rows")
+    return save(sensor_patterns.late_window_sums(spark, tables_dir), sums_path, "window-sums")
 
 
-def pattern_timeout_outputs(spark: SparkSession, tables_dir: str, matched_path: str, timeout_path: str) -> None:
-    """Full matches and timed-out partial matches as two outputs."""
-    m = sensor_patterns.pattern_within_timeouts(spark, tables_dir).cache()
-    m.where(F.col("status") == "matched").write.mode("errorifexists").parquet(matched_path)
-    sensor_patterns.timed_out(m).write.mode("errorifexists").parquet(timeout_path)
+def pattern_timeout_outputs(spark: SparkSession, tables_dir: str, matched_path: str | None = None,
+                            timeout_path: str | None = None) -> DataFrame:
+    """Full matches and timed-out partial matches as two outputs; the rows of both."""
+    m = sensor_patterns.pattern_within_timeouts(spark, tables_dir).persist()
+    both = save(m.where(F.col("status") == "matched"), matched_path, "matches").union(
+        save(sensor_patterns.timed_out(m), timeout_path, "timeouts"))
     m.unpersist()
+    return both
+
+
+def pattern_late_outputs(spark: SparkSession, tables_dir: str, late_path: str | None = None,
+                         on_time_path: str | None = None) -> DataFrame:
+    """Late readings in their side output, apart from the readings kept for matching; the late ones."""
+    save(sensor_patterns.on_time_readings(spark, tables_dir), on_time_path, "on-time-readings")
+    return save(sensor_patterns.pattern_late_rows(spark, tables_dir), late_path, "late-readings")
+
+
+# ---------------------------------------------------------------------------
+# Structures of a key-value store
+
+Store = str | ClientFactory | None
 
 
-def pattern_late_outputs(spark: SparkSession, tables_dir: str, late_path: str) -> DataFrame:
-    """Write the late readings to their side output; return the on-time readings for matching."""
-    sensor_patterns.pattern_late_rows(spark, tables_dir).write.mode("errorifexists").parquet(late_path)
-    return sensor_patterns.on_time_readings(spark, tables_dir)
+def deliver(rows: DataFrame, name: Column, field: Column, value: Column, store: Store, label: str) -> DataFrame:
+    """Write one entry per row, and return the entries of the store, or those sent if it is a networked one."""
+    entries = rows.select(name.alias("name"), field.cast("string").alias("field"), value.cast("string").alias("value"))
+    store = store or fresh_dir(rows.sparkSession, label)
+    write_entries(entries, store)
+    return read_entries(rows.sparkSession, store) if isinstance(store, str) else entries
 
 
-Client = Callable[[], object]
+def as_json(*columns: str) -> Column:
+    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
 
 
-def latest_readings_to_store(spark: SparkSession, tables_dir: str, client: Client) -> None:
-    """Each sensor's most recently arrived reading under key ``id``; a rerun sets it again."""
+def latest_readings_to_store(spark: SparkSession, tables_dir: str, store: Store = None) -> DataFrame:
+    """Each sensor's most recently arrived reading as a string under the sensor's id; a rerun sets it again."""
     latest = sensor_misc.latest_reading_by_arrival(spark, tables_dir)
-    write_key_values(latest.select("id", F.to_json(F.struct("id", "ts", "vc", "seq"),
-                                                   {"ignoreNullFields": "false"}).alias("v")), "id", "v", client)
+    kept = deliver(latest, F.col("id"), F.lit(""), as_json("ts", "vc", "seq"), store, "latest-readings")
+    return kept.select(F.col("name").alias("id"), F.from_json("value", "ts long, vc int, seq long").alias("r")).select("id", "r.*")
 
 
-def reading_history_to_store(spark: SparkSession, tables_dir: str, client: Client) -> None:
-    """Each sensor's readings, newest first, as one list per key (replaced whole on replay)."""
-    hist = sensor_misc.reading_history_by_id(spark, tables_dir)
-    items = hist.select(F.concat(F.lit("list_"), "id").alias("k"),
-                        F.transform("readings", lambda r: F.to_json(r, {"ignoreNullFields": "false"})).alias("v"))
-    write_key_values(items, "k", "v", client, mode="list")
+def reading_history_to_store(spark: SparkSession, tables_dir: str, store: Store = None) -> DataFrame:
+    """Each sensor's readings as one list per sensor, in places given by their arrival offsets."""
+    rows = sensor_misc.readings(spark, tables_dir)
+    kept = deliver(rows, F.col("id"), F.col("seq"), as_json("ts", "vc"), store, "reading-lists")
+    return sensor_misc.history_lists(kept.select(
+        F.col("name").alias("id"), F.col("field").cast("long").alias("seq"),
+        F.from_json("value", "ts long, vc int").alias("r")).select("id", "seq", "r.*"))
 
 
-def distinct_readings_to_store(spark: SparkSession, tables_dir: str, client: Client) -> None:
-    """Each sensor's distinct (ts, vc) readings as one set per key."""
-    sets = sensor_misc.distinct_readings_by_id(spark, tables_dir)
-    items = sets.select("id", F.transform("readings", lambda r: F.to_json(r, {"ignoreNullFields": "false"})).alias("v"))
-    write_key_values(items, "id", "v", client, mode="add")
+def distinct_readings_to_store(spark: SparkSession, tables_dir: str, store: Store = None) -> DataFrame:
+    """Each sensor's distinct (ts, vc) readings as one set per sensor."""
+    rows = sensor_misc.readings(spark, tables_dir).select("id", "ts", "vc").distinct()
+    kept = deliver(rows, F.col("id"), as_json("ts", "vc"), F.lit(None), store, "reading-sets")
+    return sensor_misc.distinct_sets(kept.select(
+        F.col("name").alias("id"), F.from_json("field", "ts long, vc int").alias("r")).select("id", "r.*"))
 
 
-def level_ranking_to_store(spark: SparkSession, tables_dir: str, client: Client, name: str = "levels") -> None:
-    """All distinct readings as members of one sorted set scored by level, with their places."""
-    ranked = sensor_misc.level_ranking(spark, tables_dir)
-    members = ranked.select(F.concat_ws("|", "id", F.col("ts").cast("string"), F.col("vc").cast("string")).alias("m"),
-                            F.to_json(F.struct("vc", "place")).alias("v"))
-    write_key_values(members.withColumn("m", F.concat(F.lit(name + ":"), "m")), "m", "v", client)
+def level_ranking_to_store(spark: SparkSession, tables_dir: str, store: Store = None, name: str = "levels") -> DataFrame:
+    """All distinct readings as members of one sorted set scored by level; the members with their places."""
+    rows = sensor_misc.level_members(spark, tables_dir)
+    kept = deliver(rows, F.lit(name), as_json("id", "ts", "vc"), F.col("vc"), store, "levels")
+    return sensor_misc.rank_levels(kept.select(F.from_json("field", "id string, ts long, vc int").alias("r")).select("r.*"))
 
 
-def sensor_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "sensor_readings")
+def sensor_status_to_store(spark: SparkSession, tables_dir: str, store: Store = None, name: str = "sensors") -> DataFrame:
+    """The state of every sensor in one shared hash: the field is the sensor's id."""
+    state = ["seq", "ts", "vc", "readings", "setting"]
+    kept = deliver(sensor_misc.sensor_status(spark, tables_dir), F.lit(name), F.col("id"), as_json(*state), store, "sensors")
+    return kept.select(F.col("field").alias("id"), F.from_json(
+        "value", "seq long, ts long, vc int, readings long, setting string").alias("r")).select("id", "r.*")

@@ -113,10 +113,10 @@ def route(df: DataFrame, routes: Sequence[tuple[str, Column]]) -> DataFrame:
     return df.withColumn("route", expr).where(F.col("route").isNotNull())
 
 
-def route_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def route_readings(spark: SparkSession, tables_dir: str, routes: Sequence[tuple[str, Column]] | None = None) -> DataFrame:
     """Sensor rows split into a main output and side outputs by ordered conditions."""
     r = readings(spark, tables_dir).select("seq", "id", "ts", "vc")
-    return route(r, default_routes())
+    return route(r, default_routes() if routes is None else routes)
 
 
 ROUTE_READINGS_SQL = """
@@ -153,7 +153,10 @@ FROM sensor_readings GROUP BY id
 
 def reading_history_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sensor, every reading as (ts, vc, seq), newest arrival first."""
-    r = readings(spark, tables_dir)
+    return history_lists(readings(spark, tables_dir))
+
+
+def history_lists(r: DataFrame) -> DataFrame:
     lists = r.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("seq", "ts", "vc")), asc=False).alias("_l"))
     return lists.select("id", F.transform("_l", lambda x: F.struct(x["ts"].alias("ts"), x["vc"].alias("vc"),
                                                                    x["seq"].alias("seq"))).alias("readings"))
@@ -169,7 +172,10 @@ def distinct_readings_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Duplicates are removed by a partial aggregate before the per-sensor collection.
     """
-    pairs = readings(spark, tables_dir).select("id", "ts", "vc").distinct()
+    return distinct_sets(readings(spark, tables_dir).select("id", "ts", "vc").distinct())
+
+
+def distinct_sets(pairs: DataFrame) -> DataFrame:
     sets = pairs.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("ts", "vc"))).alias("readings"))
     return sets
 
@@ -180,16 +186,18 @@ FROM (SELECT DISTINCT id, ts, vc FROM sensor_readings) GROUP BY id
 """
 
 
-def level_ranking(spark: SparkSession, tables_dir: str, time_width_ms: int = 3600 * 1000) -> DataFrame:
-    """All distinct readings as one sorted set scored by level: place 1 is the highest level,
-    ties by id (binary order) then ts.
+def level_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The distinct readings that have a level."""
+    return readings(spark, tables_dir).where(F.col("vc").isNotNull()).select("id", "ts", "vc").distinct()
+
+
+def rank_levels(m: DataFrame, time_width_ms: int = 3600 * 1000) -> DataFrame:
+    """Distinct readings with their place by level: place 1 is the highest, ties by id (binary order) then ts.
 
     A place is the number of readings at higher levels, plus those of earlier ids at
     the same level, plus the position among the id's readings at that level, which is
     counted in buckets of time.  Only the table of distinct levels meets in one task.
     """
-    m = readings(spark, tables_dir).where(F.col("vc").isNotNull()).select("id", "ts", "vc").distinct()
-
     def before(w) -> Column:
         return F.coalesce(F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
@@ -202,8 +210,32 @@ def level_ranking(spark: SparkSession, tables_dir: str, time_width_ms: int = 360
         .select("id", "ts", "vc", (F.col("higher") + F.col("earlier") + F.col("at")).alias("place"))
 
 
+def level_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rank_levels(level_members(spark, tables_dir))
+
+
 LEVEL_RANKING_SQL = """
 SELECT id, ts, vc, row_number() OVER (ORDER BY vc DESC, id, ts) AS place
 FROM (SELECT DISTINCT id, ts, vc FROM sensor_readings WHERE vc IS NOT NULL)
 """
 
+
+def sensor_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sensor, its last arrived reading, its number of readings and its newest setting.
+
+    Of settings that arrived together the largest value wins, null being the lowest.
+    """
+    now = readings(spark, tables_dir).groupBy("id").agg(
+        F.max("seq").alias("seq"), F.max_by("ts", "seq").alias("ts"), F.max_by("vc", "seq").alias("vc"),
+        F.count(F.lit(1)).alias("readings"))
+    newest = configs(spark, tables_dir).groupBy(F.col("name").alias("id")).agg(
+        F.max(F.struct("ingest_ts", "value"))["value"].alias("setting"))
+    return now.join(newest, "id", "left")
+
+
+SENSOR_STATUS_SQL = """
+WITH c AS (SELECT *, row_number() OVER (PARTITION BY name ORDER BY ingest_ts DESC, value DESC NULLS LAST) AS rn FROM config_updates),
+r AS (SELECT id, max(seq) AS seq, arg_max(ts, seq) AS ts, arg_max({'v': vc}, seq).v AS vc, count(*) AS readings
+      FROM sensor_readings GROUP BY id)
+SELECT r.*, c.value AS setting FROM r LEFT JOIN c ON c.name = r.id AND c.rn = 1
+"""

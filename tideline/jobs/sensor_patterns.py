@@ -259,6 +259,21 @@ FROM s GROUP BY id, seg HAVING max(CASE WHEN b THEN seq END) IS NOT NULL AND cou
 """
 
 
+def pattern_skip_to_next(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One or more high readings then a low reading: one match per starting reading, overlaps kept."""
+    out = P.skip_to_next(sensor_events(spark, tables_dir), "A", "B")
+    return out.select("id", F.col("seq").alias("first_a_seq"), F.col("last_a.s").alias("last_a_seq"),
+                      F.col("closer.s").alias("b_seq"), F.col("n_a").cast("int").alias("n_a"))
+
+
+PATTERN_SKIP_TO_NEXT_SQL = _ORDERED + """,
+f AS (SELECT x.id, x.rn, x.seq, min(y.rn) AS brn FROM o x JOIN o y ON x.id = y.id AND y.rn > x.rn AND y.b WHERE x.a GROUP BY ALL)
+SELECT id, seq AS first_a_seq, last_value(seq) OVER w AS last_a_seq, (SELECT o.seq FROM o WHERE o.id = f.id AND o.rn = brn) AS b_seq,
+       count(*) OVER w::INTEGER AS n_a
+FROM f WINDOW w AS (PARTITION BY id, brn ORDER BY rn ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+"""
+
+
 # ---------------------------------------------------------------------------
 # Watermarks and late data
 

@@ -208,3 +208,31 @@ o AS (SELECT user_id, item_id, min(ts) AS t FROM behaviors b JOIN c USING (user_
 SELECT item_id, count(*) AS viewers, count(c.t) AS carters, count(o.t) AS buyers
 FROM v LEFT JOIN c USING (user_id, item_id) LEFT JOIN o USING (user_id, item_id) GROUP BY item_id
 """
+
+
+def bought_together(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
+    """Per item, the ``n`` other items that most users bought with it on the same UTC+8 day.
+
+    A basket is the set of items of one user and day.  Each pair is formed once, smaller item
+    first, and counted before it is turned round, so pairs never travel one by one.
+    """
+    day = F.floor((F.col("ts") + 8 * 3600) / F.lit(86400)).alias("day")
+    one = behaviors(spark, tables_dir).where(F.col("behavior") == "buy").select("user_id", day, "item_id").distinct()
+    other = one.withColumnRenamed("item_id", "other_item_id")
+    pairs = one.join(other, ["user_id", "day"]).where("item_id < other_item_id") \
+        .groupBy("item_id", "other_item_id").agg(F.count(F.lit(1)).alias("baskets"))
+    sides = F.array(F.struct("item_id", "other_item_id"),
+                    F.struct(F.col("other_item_id").alias("item_id"), F.col("item_id").alias("other_item_id")))
+    both = pairs.select(F.inline(sides), "baskets")
+    ranked = both.withColumn("rk", F.row_number().over(
+        Window.partitionBy("item_id").orderBy(F.desc("baskets"), "other_item_id")))
+    return ranked.where(F.col("rk") <= n).select("item_id", "rk", "other_item_id", "baskets")
+
+
+BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT user_id, (ts + 28800) // 86400 AS day, item_id FROM behaviors WHERE behavior = 'buy'),
+p AS (SELECT x.item_id, y.item_id AS other_item_id, count(*) AS baskets
+      FROM b x JOIN b y ON x.user_id = y.user_id AND x.day = y.day AND x.item_id <> y.item_id GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY baskets DESC, other_item_id) AS rk FROM p)
+SELECT item_id, rk::INTEGER AS rk, other_item_id, baskets FROM r WHERE rk <= 3
+"""

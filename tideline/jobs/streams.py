@@ -99,9 +99,9 @@ def hot_items_stream(stream: DataFrame, counts_path: str, top_path: str, checkpo
     """Every five minutes, the top ``n`` items of the past hour, maintained by a stream.
 
     Window counts are kept in update mode; each micro-batch appends the
-    changed counts (partitioned by window end) and re-ranks only the windows
+    changed counts (partitioned by day) and re-ranks only the windows
     it touched from the newest counts, appending their top ``n`` as a new
-    version keyed by window end.  A ``watermark`` bounds the count state;
+    version keyed by window end; stored counts of other days are not read.  A ``watermark`` bounds the count state;
     without one every late row still updates its windows.
     """
     pv = page_view_rows(stream).withColumn("_et", F.timestamp_seconds("ts"))
@@ -113,11 +113,14 @@ def hot_items_stream(stream: DataFrame, counts_path: str, top_path: str, checkpo
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         changed = batch.select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
-                               "item_id", "item_count")
-        version = append_version(changed, counts_path, partition_cols=["window_end"])
+                               "item_id", "item_count", F.to_date("_w.end").alias("day")).persist()
+        version = append_version(changed.repartition("day", F.pmod("item_id", F.lit(8))), counts_path, partition_cols=["day"])
+        days = [r.day for r in changed.select("day").distinct().collect()]
         touched = changed.select("window_end").distinct()
-        current = read_latest(spark, counts_path, ["window_end", "item_id"]).join(touched, "window_end", "left_semi")
+        current = read_latest(spark, counts_path, ["window_end", "item_id"], F.col("day").isin(days)) \
+            .join(touched, "window_end", "left_semi")
         append_version(top_n_per_window(current, n), top_path, version)
+        changed.unpersist()
 
     _run(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint)
 
@@ -127,6 +130,13 @@ def read_hot_items(spark: SparkSession, top_path: str) -> DataFrame:
     return read_latest(spark, top_path, ["w_end"]).select("w_start", "w_end", "item_id", "item_count", "rk")
 
 
+def live_hot_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The result table that the streamed page views leave: the top three items of every window."""
+    counts, top, ck = (fresh_dir(spark, f"hot-items-{n}") for n in ("counts", "top", "checkpoint"))
+    hot_items_stream(read_stream(spark, tables_dir, "behaviors"), counts, top, ck)
+    return read_hot_items(spark, top)
+
+
 # ---------------------------------------------------------------------------
 # Upsert log of per-sensor sums
 
@@ -151,6 +161,37 @@ def sensor_sum_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replay_upsert_log(read_topic(spark, log), "id string", "id string, sumvc long", "batch_id")
 
 
+def open_orders_upserts(stream: DataFrame, log_path: str, checkpoint: str) -> None:
+    """Publish orders waiting for payment as an upsert log: a record while open, a null value once paid.
+
+    Only the first create time and whether a pay was seen are kept per order, so arrival order and
+    repeated rows do not matter.  Deleting an order that was paid before it was published does nothing.
+    """
+    kind = F.col("event_type")
+    orders = stream.groupBy("order_id").agg(F.min(F.when(kind == "create", F.col("ts"))).alias("created_ts"),
+                                            F.max(kind == "pay").alias("paid")).where("created_ts is not null")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        record = F.to_json(F.struct("order_id", "created_ts"))
+        publish(batch.select(F.to_json(F.struct("order_id")).alias("key"), F.when(~F.col("paid"), record).alias("value")),
+                log_path, batch_id)
+
+    _run(orders.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+
+
+def open_orders_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The orders still waiting for payment: the published log replayed to its current state."""
+    log, ck = fresh_dir(spark, "open-orders"), fresh_dir(spark, "open-orders-checkpoint")
+    open_orders_upserts(read_stream(spark, tables_dir, "order_events"), log, ck)
+    return replay_upsert_log(read_topic(spark, log), "order_id long", "order_id long, created_ts long", "batch_id")
+
+
+OPEN_ORDERS_LOG_SQL = """
+SELECT order_id, min(ts) FILTER (event_type = 'create') AS created_ts FROM order_events GROUP BY order_id
+HAVING count(*) FILTER (event_type = 'create') > 0 AND count(*) FILTER (event_type = 'pay') = 0
+"""
+
+
 # ---------------------------------------------------------------------------
 # Exports
 

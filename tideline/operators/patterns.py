@@ -47,11 +47,11 @@ class Events:
     def numbered(self, df: DataFrame | None = None, name: str = "rn") -> DataFrame:
         return ordinal(self.df if df is None else df, self.keys, self.order, name)
 
-    def first_after(self, specs: dict[str, str], df: DataFrame | None = None) -> DataFrame:
-        """For each row, the (t, tiebreak) of the first strictly later row of each stage."""
+    def first_after(self, specs: dict[str, str], df: DataFrame | None = None, carry: Sequence[str] = ()) -> DataFrame:
+        """For each row, the (t, tiebreak, *carry) of the first strictly later row of each stage."""
         base = self.df if df is None else df
         rev = base.withColumn("_rt", -F.col(self.t)).withColumn("_rs", -F.col(self.tiebreak))
-        pos = F.struct(F.col(self.t).alias("t"), F.col(self.tiebreak).alias("s"))
+        pos = F.struct(F.col(self.t).alias("t"), F.col(self.tiebreak).alias("s"), *carry)
         out = rolling(rev, self.keys, ["_rt", "_rs"],
                       [(name, "min", F.when(F.col(f"_{stage}"), pos)) for name, stage in specs.items()],
                       inclusive=False)
@@ -163,6 +163,20 @@ def skip_past_last(ev: Events, a: str, b: str) -> DataFrame:
     return segments(ev, a, b).where(F.col("n_a") >= 1)
 
 
+def skip_to_next(ev: Events, a: str, b: str) -> DataFrame:
+    """One or more A then B, one match per starting A row: all A rows from it to the first later B.
+
+    Adds the B row as ``closer``, the last A row before it as ``last_a`` and the match's A rows
+    as ``n_a``: the A rows counted before the B less those before the starting row.
+    """
+    pos = F.struct(F.col(ev.t).alias("t"), F.col(ev.tiebreak).alias("s"))
+    before = rolling(ev.df, ev.keys, ev.order, [("_before", "count", F.when(F.col(f"_{a}"), F.lit(1))),
+                                                ("_last_a", "max", F.when(F.col(f"_{a}"), pos))], inclusive=False)
+    f = ev.first_after({"closer": b}, before, carry=["_before", "_last_a"])
+    return f.where(F.col(f"_{a}") & F.col("closer").isNotNull()) \
+        .withColumns({"last_a": F.col("closer._last_a"), "n_a": F.col("closer._before") - F.col("_before")})
+
+
 def greedy(ev: Events, a: str, b: str, at_least: int = 2) -> DataFrame:
     """For each A row, the longest run of A rows from it to the next B (at least ``at_least``)."""
     seg = ev.count_before(b, "_seg")

@@ -1,69 +1,49 @@
-"""A key-value store kept as JSON files in a folder.
+"""Named structures of a key-value store: strings, hashes, lists, sets and sorted sets.
 
-It stands in for a networked store (strings, lists, sets, sorted sets,
-hashes) where none is reachable, and offers the client interface that
-:func:`tideline.sources.sinks.write_key_values` expects.  Every write adds a
-new file for the key with a rising version; a read returns the newest, so a
-replayed batch replaces a whole value and nothing stored is ever deleted.
+A structure is stored as its entries, one row each, so that no structure has to fit in one value:
+
+* string: one entry, field empty, value the text;
+* hash: field and value;
+* list: the position as field, the item as value;
+* set: the member as field, no value;
+* sorted set: the member as field, its score as value.
 """
 
 from __future__ import annotations
 
-import hashlib
-import json
-import os
-import time
-import uuid
-
+from collections.abc import Callable, Iterable
 
-class FolderKeyValueStore:
-    def __init__(self, root: str):
-        self.root = root
-        os.makedirs(root, exist_ok=True)
+from pyspark.sql import DataFrame, SparkSession
 
-    @staticmethod
-    def _name(key: str) -> str:
-        return hashlib.sha1(key.encode("utf-8")).hexdigest()
+from tideline.sources.sinks import append_version, read_latest
 
-    def _versions(self, key: str) -> list[str]:
-        prefix = self._name(key) + "."
-        return sorted(f for f in os.listdir(self.root) if f.startswith(prefix) and f.endswith(".json"))
+# Opens a client of a networked store, which offers put(name, field, value) and close().
+ClientFactory = Callable[[], object]
 
-    def _write(self, key: str, value) -> None:
-        final = f"{self._name(key)}.{time.time_ns():020d}.{uuid.uuid4().hex[:8]}.json"
-        part = os.path.join(self.root, final + ".part")
-        with open(part, "w", encoding="utf-8") as f:
-            json.dump({"key": key, "value": value}, f, ensure_ascii=False)
-        os.rename(part, os.path.join(self.root, final))   # a reader never sees a half-written value
 
-    def get(self, key: str):
-        versions = self._versions(key)
-        if not versions:
-            return None
-        with open(os.path.join(self.root, versions[-1]), encoding="utf-8") as f:
-            return json.load(f)["value"]
+def write_entries(entries: DataFrame, store: str | ClientFactory) -> None:
+    """Write (name, field, value) entries, one task per partition.
 
-    def set(self, key: str, value) -> None:
-        self._write(key, value)
+    ``store`` opens a client of a networked store; putting an entry twice leaves one.  It may also be a
+    folder that all executors share, standing in for a store: there the newest write of a structure replaces
+    it whole, and a failed or repeated task leaves nothing twice.
+    """
+    rows = entries.select("name", "field", "value")
+    if isinstance(store, str):
+        append_version(rows, store)
+        return
 
-    def replace_list(self, key: str, values: list) -> None:
-        self._write(key, values)
+    def put_all(part: Iterable) -> None:
+        client = store()
+        try:
+            for name, field, value in part:
+                client.put(name, field, value)
+        finally:
+            client.close()
 
-    def add(self, key: str, values: list) -> None:
-        current = self.get(key) or []
-        merged = {json.dumps(v, sort_keys=True): v for v in [*current, *values]}
-        self._write(key, list(merged.values()))
+    rows.foreachPartition(put_all)
 
-    def keys(self) -> list[str]:
-        seen = {}
-        for name in sorted(os.listdir(self.root)):
-            if name.endswith(".json"):
-                seen[name.split(".", 1)[0]] = name
-        out = []
-        for name in seen.values():
-            with open(os.path.join(self.root, name), encoding="utf-8") as f:
-                out.append(json.load(f)["key"])
-        return out
 
-    def close(self) -> None:
-        pass
+def read_entries(spark: SparkSession, store: str) -> DataFrame:
+    """The current entries of all structures in a store folder."""
+    return read_latest(spark, store, ["name"])

@@ -1,5 +1,4 @@
-"""Writers: versioned keyed tables, CSV folders, message topics, key-value stores
-and JDBC tables.
+"""Writers: versioned keyed tables, CSV folders, message topics and JDBC tables.
 
 Writers only add data; nothing already stored is deleted.  A rerun or a
 replayed micro-batch writes a newer version, and readers keep the latest
@@ -9,9 +8,9 @@ version of each key, so results are replaced logically and never duplicated.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,9 +31,13 @@ def append_version(df: DataFrame, path: str, version: int | None = None,
     return v
 
 
-def read_latest(spark, path: str, key_cols: Sequence[str]) -> DataFrame:
-    """The rows of the newest version of every key in a versioned table folder."""
+def read_latest(spark, path: str, key_cols: Sequence[str], among: Column | None = None) -> DataFrame:
+    """The rows of the newest version of every key in a versioned table folder.
+
+    ``among`` limits the keys; on partition columns it keeps other folders unread.
+    """
     t = spark.read.parquet(path)
+    t = t if among is None else t.where(among)
     newest = t.groupBy(*key_cols).agg(F.max("_version").alias("_version"))
     return t.join(newest, [*key_cols, "_version"]).drop("_version")
 
@@ -54,14 +57,19 @@ def read_csv_folder(spark, path: str, schema: T.StructType | str) -> DataFrame:
     return spark.read.schema(schema).options(**CSV, mode="FAILFAST", multiLine="true", nullValue="\0").csv(path)
 
 
-def json_records(df: DataFrame, key_col: str, value_cols: Sequence[str]) -> DataFrame:
-    """(key, value) records: the key as text, the value as a JSON object with nulls kept."""
-    return df.select(F.col(key_col).cast("string").alias("key"),
-                     F.to_json(F.struct(*value_cols), {"ignoreNullFields": "false"}).alias("value"))
+def json_records(df: DataFrame, key_col: str | None, value_cols: Sequence[str], partition: Column | None = None) -> DataFrame:
+    """(key, value) records: the key as text or absent, the value as a JSON object with nulls kept.
+
+    ``partition`` gives each record's topic partition; without it the topic chooses.
+    """
+    key = F.lit(None) if key_col is None else F.col(key_col)
+    chosen = [] if partition is None else [partition.cast("int").alias("partition")]
+    return df.select(key.cast("string").alias("key"),
+                     F.to_json(F.struct(*value_cols), {"ignoreNullFields": "false"}).alias("value"), *chosen)
 
 
 def publish(records: DataFrame, target: str, batch_id: int | None = None) -> None:
-    """Send (key, value) records to a message topic.
+    """Send (key, value) records, with a ``partition`` if they have one, to a message topic.
 
     ``kafka://host:port/topic`` uses Spark's Kafka sink (at-least-once);
     any other target is a folder standing in for a topic: records are
@@ -70,7 +78,7 @@ def publish(records: DataFrame, target: str, batch_id: int | None = None) -> Non
     """
     if target.startswith("kafka://"):
         servers, topic = target[len("kafka://"):].split("/", 1)
-        (records.select("key", "value").write.format("kafka")
+        (records.write.format("kafka")
             .option("kafka.bootstrap.servers", servers).option("topic", topic).save())
         return
     out = records.withColumn("batch_id", F.lit(-1 if batch_id is None else batch_id).cast("long")) \
@@ -80,41 +88,11 @@ def publish(records: DataFrame, target: str, batch_id: int | None = None) -> Non
 
 def read_topic(spark, target: str) -> DataFrame:
     """Records of a folder topic: the newest version of every batch, in batch order columns."""
-    t = spark.read.schema("key string, value string, batch_id long, _version long").json(target)
+    t = spark.read.schema("key string, value string, partition int, batch_id long, _version long").json(target)
     newest = t.groupBy("batch_id").agg(F.max("_version").alias("_version"))
     return t.join(newest, ["batch_id", "_version"]).drop("_version")
 
 
-ClientFactory = Callable[[], object]
-
-
-def write_key_values(df: DataFrame, key_col: str, value_col: str, client_factory: ClientFactory,
-                     mode: str = "set") -> None:
-    """Write one value per key into a key-value store, one connection per partition.
-
-    ``mode`` is ``set`` (set the key), ``list`` (replace the key's list
-    with the given array, newest first) or ``add`` (add array members to a
-    set).  Replacing whole values keeps a replayed batch from appending twice.
-    The client must offer ``set(key, value)``, ``replace_list(key, values)``,
-    ``add(key, values)`` and ``close()``.
-    """
-    def write_partition(rows: Iterable) -> None:
-        client = client_factory()
-        try:
-            for r in rows:
-                k, v = r[key_col], r[value_col]
-                if mode == "set":
-                    client.set(k, v)
-                elif mode == "list":
-                    client.replace_list(k, list(v))
-                else:
-                    client.add(k, list(v))
-        finally:
-            client.close()
-
-    df.select(key_col, value_col).foreachPartition(write_partition)
-
-
 def write_jdbc_latest(df: DataFrame, url: str, table: str, key_cols: Sequence[str], order_cols: Sequence[str],
                       properties: dict[str, str] | None = None, batch_size: int = 200) -> None:
     """Load rows into a database table keeping one row per key: the one highest in ``order_cols``.
