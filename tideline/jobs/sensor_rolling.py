@@ -6,13 +6,12 @@ constants state the same results for DuckDB and serve as test oracles.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tideline.operators.sequence import (bucketed, changelog, count_blocks, count_slides, ordinal,
                                          rolling)
-from tideline.plans.ordered import BUCKET, join_on, neighbor, running
+from tideline.plans.ordered import neighbor, running
 from tideline.sources.tables import read_table
 
 ARRIVAL = ["seq"]
@@ -154,54 +153,19 @@ UNION ALL SELECT seq, '+U', id, cur FROM s WHERE rn > 1 AND cur IS DISTINCT FROM
 """
 
 
-def _top_levels_scan(n: int):
-    """Running top-n of levels inside one (sensor, bucket), seeded with the earlier buckets' top-n."""
-
-    def scan(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("seq", kind="stable")
-        carry = pdf["_carry"].iloc[0]
-        top = sorted([int(v) for v in carry], reverse=True) if carry is not None else []
-        out = []
-        for v in pdf["vc"].to_numpy():
-            if v is not None and not pd.isna(v):
-                top = sorted(top + [int(v)], reverse=True)[:n]
-            out.append(list(top))
-        return pd.DataFrame({"seq": pdf["seq"].to_numpy(), "id": pdf["id"].to_numpy(), "top3": out})
-
-    return scan
-
-
-def _prefix_top(n: int):
-    """Per sensor over its buckets in order: the top-n of all earlier buckets."""
-
-    def scan(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(BUCKET)
-        top: list[int] = []
-        carries = []
-        for part in pdf["_part"]:
-            carries.append(list(top))
-            top = sorted(top + [int(v) for v in (part if part is not None else [])], reverse=True)[:n]
-        return pd.DataFrame({"id": pdf["id"].to_numpy(), BUCKET: pdf[BUCKET].to_numpy(), "_carry": carries})
-
-    return scan
-
-
 def running_top3_levels(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
     """After every reading, the sensor's three highest levels so far (repeats kept).
 
-    Each bucket keeps its own top-n; a scan over the small per-bucket table
-    gives every bucket the top-n of all earlier ones; a vectorised scan inside
-    each (sensor, bucket) group finishes the running values.
+    The highest level is a running maximum.  Each reading passes on the smaller of its level and
+    the maximum before it, and the running maximum of what is passed on is the next highest level.
     """
-    r = bucketed(readings(spark, tables_dir).select("seq", "id", "vc"), "seq")
-    ranked = r.where(F.col("vc").isNotNull()).withColumn(
-        "_r", F.row_number().over(Window.partitionBy("id", BUCKET).orderBy(F.col("vc").desc())))
-    parts = ranked.where(F.col("_r") <= n).groupBy("id", BUCKET).agg(F.collect_list("vc").alias("_part"))
-    buckets = r.select("id", BUCKET).distinct()
-    parts = join_on(buckets, parts, ["id", BUCKET], "left")
-    carry = parts.groupBy("id").applyInPandas(_prefix_top(n), f"id string, {BUCKET} long, _carry array<int>")
-    rows = join_on(r, carry, ["id", BUCKET])
-    return rows.groupBy("id", BUCKET).applyInPandas(_top_levels_scan(n), "seq long, id string, top3 array<int>")
+    rows = bucketed(readings(spark, tables_dir).select("seq", "id", F.col("vc").alias("_level")), "seq")
+    for place in range(n):
+        rows = running(rows, ["id"], [F.col("seq")], [("_before", "max", F.col("_level"))], inclusive=False)
+        both = F.col("_level").isNotNull() & F.col("_before").isNotNull()
+        rows = rows.withColumns({f"_top{place}": F.greatest("_level", "_before"),
+                                 "_level": F.when(both, F.least("_level", "_before"))}).drop("_before")
+    return rows.select("seq", "id", F.array_compact(F.array(*(f"_top{i}" for i in range(n)))).alias("top3"))
 
 
 RUNNING_TOP3_LEVELS_SQL = """
