@@ -6,12 +6,12 @@ constants state the same results for DuckDB and serve as test oracles.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tideline.operators.sequence import (bucketed, changelog, count_blocks, count_slides, ordinal,
                                          rolling)
-from tideline.plans.ordered import neighbor, running
+from tideline.plans.ordered import BUCKET, neighbor, running
 from tideline.sources.tables import read_table
 
 ARRIVAL = ["seq"]
@@ -153,19 +153,37 @@ UNION ALL SELECT seq, '+U', id, cur FROM s WHERE rn > 1 AND cur IS DISTINCT FROM
 """
 
 
+def _tops(rows: DataFrame, order: WindowSpec, n: int, start: Column | None = None) -> DataFrame:
+    """Adds ``_tops``, the ``n`` highest levels up to each row, continuing from the array ``start``.
+
+    The highest level is a running maximum.  Each row passes on the smaller of its level and the
+    maximum before it, and the running maximum of what is passed on is the next highest level.
+    """
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_left", F.col("vc"))
+    for i in range(n):
+        before = F.max("_left").over(earlier)
+        rows = rows.withColumn("_before", before if start is None else F.greatest(before, F.get(start, F.lit(i))))
+        both = F.col("_left").isNotNull() & F.col("_before").isNotNull()
+        rows = rows.withColumns({f"_top{i}": F.greatest("_left", "_before"),
+                                 "_left": F.when(both, F.least("_left", "_before"))})
+    tops = [f"_top{i}" for i in range(n)]
+    return rows.withColumn("_tops", F.array_compact(F.array(*tops))).drop("_left", "_before", *tops)
+
+
 def running_top3_levels(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
     """After every reading, the sensor's three highest levels so far (repeats kept).
 
-    The highest level is a running maximum.  Each reading passes on the smaller of its level and
-    the maximum before it, and the running maximum of what is passed on is the next highest level.
+    Each bucket's own top-n form a small table, whose running values tell every bucket what the
+    earlier ones hold; the rows of a bucket continue from there.
     """
-    rows = bucketed(readings(spark, tables_dir).select("seq", "id", F.col("vc").alias("_level")), "seq")
-    for place in range(n):
-        rows = running(rows, ["id"], [F.col("seq")], [("_before", "max", F.col("_level"))], inclusive=False)
-        both = F.col("_level").isNotNull() & F.col("_before").isNotNull()
-        rows = rows.withColumns({f"_top{place}": F.greatest("_level", "_before"),
-                                 "_level": F.when(both, F.least("_level", "_before"))}).drop("_before")
-    return rows.select("seq", "id", F.array_compact(F.array(*(f"_top{i}" for i in range(n)))).alias("top3"))
+    r = bucketed(readings(spark, tables_dir).select("seq", "id", "vc"), "seq")
+    best = r.withColumn("_r", F.row_number().over(Window.partitionBy("id", BUCKET).orderBy(F.desc("vc")))).where(F.col("_r") <= n)
+    ends = _tops(best, Window.partitionBy("id").orderBy(BUCKET, "_r"), n).groupBy("id", BUCKET).agg(
+        F.max_by("_tops", "_r").alias("_tops"))
+    carry = ends.select("id", BUCKET, F.lag("_tops").over(Window.partitionBy("id").orderBy(BUCKET)).alias("_carry"))
+    rows = _tops(r.join(carry, ["id", BUCKET]), Window.partitionBy("id", BUCKET).orderBy("seq"), n, F.col("_carry"))
+    return rows.select("seq", "id", F.col("_tops").alias("top3"))
 
 
 RUNNING_TOP3_LEVELS_SQL = """
