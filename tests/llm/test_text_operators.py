@@ -114,3 +114,15 @@ def test_sanitised_terms(spark):
     for i in range(6):
         assert clean[i].text.split() == [*prose(i, 6).split(), "[email]", *prose(i + 50, 6).split()]
     assert [clean[i].text for i in range(6, len(texts))] == texts[6:]
+
+
+def test_sanitised_distant_terms(spark):
+    """A name goes wherever it stands in a document with its number, however far away; copied documents prove nothing."""
+    # The names and numbers are made up for the test.
+    texts = [f"Zorbanek {prose(i, 40)} +1 (555) 010-9999 {prose(i + 50, 40)} ZORBANEK {prose(i, 3)}" for i in range(3)]
+    texts += [f"{prose(9, 40)} Quandelo +1 (555) 777-1234 {prose(10, 40)}"] * 4 + [prose(i, 60) for i in range(100, 300)]
+    clean = rows(sanitise(frame(spark, texts)))
+    for i in range(3):
+        assert clean[i].text.split() == [*prose(i, 40).split(), "[phone]", *prose(i + 50, 40).split(), *prose(i, 3).split()]
+    for i in range(3, 7):
+        assert clean[i].text == texts[i].replace("+1 (555) 777-1234", "[phone]")

@@ -1,10 +1,10 @@
 """Personal data in texts, and sanitising the words that give it away.
 
 Patterns find the protected entities: mail addresses, IP addresses, payment cards and
-phone numbers.  A word that stands near an entity can reveal it too.  How strongly is
-estimated from the whole corpus: the pointwise mutual information of word and entity,
-as a share of the entity's own information, is 0 for unrelated words and 1 for a word
-found nowhere else.  Words over a threshold are generalised, over a higher one removed.
+phone numbers.  A word of the same document can reveal one too.  How strongly is estimated from the whole corpus: the
+pointwise mutual information of word and entity, as a share of the entity's own
+information, is 0 for unrelated words and 1 for a word found nowhere else.  Words over a
+threshold are generalised, over a higher one removed, wherever they stand in the document.
 Everything here is made of DataFrame functions.
 """
 
@@ -28,10 +28,10 @@ HINTS = {"email": r"@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][ -]?[0-9]", "phon
 WORD = r"\p{L}[\p{L}\p{N}]++"
 TERM = "term"
 
-# Characters on each side of an entity whose words are weighed.
-NEARBY = 60
-# Different surroundings in which word and entity have to meet before an estimate counts.
-LEAST_SURROUNDINGS = 3
+# Words expected to meet an entity as often by chance, over the whole vocabulary, at which a meeting stops to count.
+BY_CHANCE = 0.05
+# Fingerprints of a document; copies agree in at least one, and count as one document when meetings are judged.
+FINGERPRINTS = 4
 GENERALISE_FROM, REMOVE_FROM = 0.7, 0.9
 
 SPANS = "array<struct<start:int,stop:int,value:string>>"
@@ -95,59 +95,82 @@ def _labeller(rank: int, kind: str):
                               F.lit(kind).alias("kind"), m["value"].alias("value"))
 
 
-def nearby_words(text: Column, entity: Column) -> Column:
-    """Whole words within NEARBY characters of an entity as (start, stop, value), in lower case."""
-    left = F.greatest(entity["start"] - NEARBY, F.lit(0))
-    before = text.substr(left + 1, entity["start"] - left)
-    after = text.substr(entity["stop"] + 1, F.lit(NEARBY))
-    moved = lambda by: lambda m: F.struct((m["start"] + by).alias("start"), (m["stop"] + by).alias("stop"), F.lower(m["value"]).alias("value"))
-    uncut_left = F.filter(matches(before, WORD), lambda m: (m["start"] > 0) | (left == 0))
-    uncut_right = F.filter(matches(after, WORD), lambda m: m["stop"] < NEARBY)
-    return F.concat(F.transform(uncut_left, moved(left)), F.transform(uncut_right, moved(entity["stop"])))
+def _plain(entity: Column) -> Column:
+    """An entity without differences in case or punctuation."""
+    return F.when(entity["kind"].isin("card", "phone"), F.regexp_replace(entity["value"], "[^0-9]", "")).otherwise(F.lower(entity["value"]))
 
 
-def disclosing_terms(docs: DataFrame, text: str, near: DataFrame) -> DataFrame:
-    """(entity, term, disclosure) of the terms that give an entity away, from counts over all documents.
+def _words(text: str) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
 
-    `near` has a row (row, entity, term, surroundings) for every word near an entity.
+
+def _fingerprint(seed: int) -> Column:
+    """The least hash of two successive words: different texts share few of them, copies most."""
+    pairs = F.zip_with("words", F.slice("words", 2, F.size("words")), lambda a, b: F.xxhash64(a, b, F.lit(seed)))
+    return F.array_min(pairs).alias(f"print{seed}")
+
+
+def entity_holders(held: DataFrame) -> DataFrame:
+    """(row, holders, with_entity) for every entity that several documents hold.
+
+    `holders` stands for the set of these documents: entities always found together are judged as one.
     """
-    met = near.groupBy("entity", "term").agg(F.count_distinct("row").alias("both"),
-                                             F.count_distinct("surroundings").alias("surroundings")) \
-        .where(F.col("surroundings") >= LEAST_SURROUNDINGS)
-    known = near.groupBy("entity").agg(F.count_distinct("row").alias("with_entity"))
-    words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0)))).alias("term"))
-    spread = words.groupBy("term").agg(F.count("*").alias("with_term"))
-    total = docs.count()
+    named = held.select("_row", F.explode(F.array_distinct(F.transform("entities", lambda e: F.concat_ws(":", e["kind"], _plain(e))))).alias("entity"))
+    known = named.groupBy("entity").agg(F.count("*").alias("with_entity"), F.bit_xor(F.xxhash64("_row")).alias("rows")) \
+        .where("with_entity > 1").select("entity", "with_entity", F.xxhash64("with_entity", "rows").alias("holders"))
+    return named.join(known, "entity").select("_row", "holders", "with_entity").distinct()
+
+
+def disclosing_terms(docs: DataFrame, text: str, held: DataFrame, held_text: str, holders: DataFrame) -> DataFrame:
+    """(holders, term, disclosure) of the terms that give an entity away, from counts over all documents."""
+    spread = stored(docs.select(F.explode(F.array_distinct(_words(text))).alias("term")).groupBy("term")
+                    .agg(F.count("*").alias("with_term")).where("with_term > 1"), "terms")
+    total, vocabulary = docs.count(), spread.count()
+    words = held.join(holders.select("_row").distinct(), "_row", "left_semi").select("_row", _words(held_text).alias("words")) \
+        .select("_row", *(_fingerprint(i) for i in range(FINGERPRINTS)), F.array_distinct("words").alias("words")) \
+        .withColumn("term", F.explode("words")).drop("words")
+    # No word in more documents than this reaches the threshold, even if it is in all that hold the entity.
+    most = F.pow(F.lit(float(total)), 1 - GENERALISE_FROM) * F.pow("with_entity", F.lit(GENERALISE_FROM)) + 1
+    met = words.join(spread, "term").join(holders, "_row").where(F.col("with_term") <= most) \
+        .groupBy("holders", "with_entity", "term", "with_term").agg(
+            F.count("*").alias("both"), F.least(*(F.approx_count_distinct(f"print{i}") for i in range(FINGERPRINTS))).alias("apart")) \
+        .where("both > 1 and apart > 1").withColumn("apart", F.least("apart", "both"))
+    # Chernoff's bound on the chance that so many of the term's documents hold the entity.
+    tries = F.col("with_term") - F.col("both") + F.col("apart")
+    hit, expected = F.col("apart") / tries, F.col("with_entity") / F.lit(total)
+    surprise = tries * (hit * F.log(hit / expected) + F.when(hit < 1, (1 - hit) * F.log((1 - hit) / (1 - expected))).otherwise(0.0))
     share = F.log(F.col("both") * total / F.col("with_term") / F.col("with_entity")) / F.log(total / F.col("with_entity"))
-    return met.join(known, "entity").join(spread, "term").where(F.col("with_entity") < total) \
-        .select("entity", "term", share.alias("disclosure")).where(F.col("disclosure") >= GENERALISE_FROM)
+    return met.where((F.col("with_entity") < total) & (hit > expected) & (F.lit(vocabulary) * F.exp(-surprise) < BY_CHANCE)) \
+        .select("holders", "term", share.alias("disclosure")).where(F.col("disclosure") >= GENERALISE_FROM)
 
 
 def find_private_data(docs: DataFrame, text: str = "text", keep_text: bool = True) -> DataFrame:
     """Add entities and terms, the private spans of every document.
 
-    entities: (start, rank, stop, kind, value), sorted by start, then kind.  terms: words
-    near an entity that disclose it, as (start, stop, disclosure), sorted.  Positions
-    count characters from 0.  Texts without entities, null and empty ones included, have
-    no terms either.  Repeated rows are judged alike.  Columns of these names are
-    replaced; without keep_text the text column is left out.
+    entities: (start, rank, stop, kind, value), sorted by start, then kind.  terms: all
+    places outside entities of words that disclose an entity of the document, as (start,
+    stop, disclosure), sorted.  Positions count characters from 0.  Texts without
+    entities, null and empty ones included, have no terms either.  Repeated rows are
+    judged alike.  Columns of these names are replaced; without keep_text the text
+    column is left out.
     """
-    marked = docs.drop("entities", "terms", "_row", "_near").withColumn("entities", entities(F.col(text))).withColumn(
-        "_near", F.transform("entities", lambda e: F.struct(
-            F.concat_ws(":", e["kind"], F.lower(e["value"])).alias("entity"), nearby_words(F.col(text), e).alias("words"))))
-    marked = stored((marked if keep_text else marked.drop(text)).withColumn("_row", F.monotonically_increasing_id()), "entities")
-    near = marked.where(F.size("entities") > 0).select(F.col("_row").alias("row"), F.explode("_near").alias("near")) \
-        .select("row", "near.entity", F.xxhash64("near.words.value").alias("surroundings"), F.explode("near.words").alias("word")) \
-        .select("row", "entity", "surroundings", F.col("word.value").alias("term"), "word.start", "word.stop")
-    near = stored(near, "nearby-words")
-    telling = stored(disclosing_terms(docs, text, near), "disclosing-terms")
-    terms = near.join(telling, ["entity", "term"]).groupBy("row", "start", "stop").agg(F.max("disclosure").alias("disclosure")) \
-        .groupBy(F.col("row").alias("_row")).agg(F.array_sort(F.collect_list(F.struct("start", "stop", "disclosure"))).alias("terms"))
+    marked = docs.drop("entities", "terms", "_row", "_held").withColumn("entities", entities(F.col(text)))
+    held_text = text if keep_text else "_held"
+    if not keep_text:
+        marked = marked.withColumn("_held", F.when(F.size("entities") > 0, F.col(text))).drop(text)
+    marked = stored(marked.withColumn("_row", F.monotonically_increasing_id()), "entities")
+    held = marked.where(F.size("entities") > 0)
+    holders = stored(entity_holders(held), "entity-holders")
+    telling = stored(disclosing_terms(docs, text, held, held_text, holders), "disclosing-terms")
+    sought = holders.join(telling, "holders").groupBy("_row", "term").agg(F.max("disclosure").alias("disclosure"))
+    outside = lambda m: ~F.exists("entities", lambda e: (e["start"] < m["stop"]) & (m["start"] < e["stop"]))
+    terms = held.join(sought.select("_row").distinct(), "_row", "left_semi") \
+        .select("_row", F.explode(matches(F.col(held_text), WORD)).alias("word")) \
+        .withColumn("term", F.lower("word.value")).join(sought, ["_row", "term"]) \
+        .groupBy("_row").agg(F.array_sort(F.collect_list(F.struct("word.start", "word.stop", "disclosure"))).alias("terms"))
     none = F.array().cast("array<struct<start:int,stop:int,disclosure:double>>")
-    marked = marked.drop("_near")
-    return marked.where(F.size("entities") > 0).join(terms, "_row", "left") \
-        .withColumn("terms", F.coalesce("terms", none)) \
-        .unionByName(marked.where(F.size("entities") == 0).withColumn("terms", none)).drop("_row")
+    return held.join(terms, "_row", "left").withColumn("terms", F.filter(F.coalesce("terms", none), outside)) \
+        .unionByName(marked.where(F.size("entities") == 0).withColumn("terms", none)).drop("_row", "_held")
 
 
 def sanitised_text(text: str) -> Column:
