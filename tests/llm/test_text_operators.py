@@ -126,3 +126,12 @@ def test_sanitised_distant_terms(spark):
         assert clean[i].text.split() == [*prose(i, 40).split(), "[phone]", *prose(i + 50, 40).split(), *prose(i, 3).split()]
     for i in range(3, 7):
         assert clean[i].text == texts[i].replace("+1 (555) 777-1234", "[phone]")
+
+
+def test_sanitised_mail_domain(spark):
+    """A name found only with addresses of one domain gives the domain away, though no address repeats."""
+    # The names and addresses are made up for the test.
+    texts = [f"Zorbanek {prose(i, 40)} u{i}@zorb.example.org {prose(i + 50, 9)}" for i in range(4)] + [prose(i, 60) for i in range(100, 300)]
+    clean = rows(sanitise(frame(spark, texts)))
+    for i in range(4):
+        assert clean[i].text.split() == [*prose(i, 40).split(), "[email]", *prose(i + 50, 9).split()]

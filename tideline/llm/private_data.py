@@ -1,7 +1,8 @@
 """Personal data in texts, and sanitising the words that give it away.
 
 Patterns find the protected entities: mail addresses, IP addresses, payment cards and
-phone numbers.  A word of the same document can reveal one too.  How strongly is estimated from the whole corpus: the
+phone numbers.  A word of the same document can reveal one too, or the mail domain or
+number range it belongs to.  How strongly is estimated from the whole corpus: the
 pointwise mutual information of word and entity, as a share of the entity's own
 information, is 0 for unrelated words and 1 for a word found nowhere else.  Words over a
 threshold are generalised, over a higher one removed, wherever they stand in the document.
@@ -28,6 +29,8 @@ HINTS = {"email": r"@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][ -]?[0-9]", "phon
 WORD = r"\p{L}[\p{L}\p{N}]++"
 TERM = "term"
 
+# What to cut from an entity, as written by _plain, to get the mail domain or number range it belongs to.
+OWN_PART = {"email": r"^[^@]+", "ip": r"[0-9]+$", "card": r"(?<=^[0-9]{6})[0-9]+$", "phone": r"[0-9]{4}$"}
 # Words expected to meet an entity as often by chance, over the whole vocabulary, at which a meeting stops to count.
 BY_CHANCE = 0.05
 # Fingerprints of a document; copies agree in at least one, and count as one document when meetings are judged.
@@ -100,6 +103,12 @@ def _plain(entity: Column) -> Column:
     return F.when(entity["kind"].isin("card", "phone"), F.regexp_replace(entity["value"], "[^0-9]", "")).otherwise(F.lower(entity["value"]))
 
 
+def _named(entity: Column) -> Column:
+    """The entity, and the domain or range it belongs to."""
+    cut = F.coalesce(*(F.when(entity["kind"] == k, F.regexp_replace(_plain(entity), p, "")) for k, p in OWN_PART.items()))
+    return F.array(F.concat_ws(":", entity["kind"], _plain(entity)), F.concat_ws(":", entity["kind"], F.lit("of"), cut))
+
+
 def _words(text: str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
 
@@ -111,11 +120,11 @@ def _fingerprint(seed: int) -> Column:
 
 
 def entity_holders(held: DataFrame) -> DataFrame:
-    """(row, holders, with_entity) for every entity that several documents hold.
+    """(row, holders, with_entity) for every entity, domain or range that several documents hold.
 
     `holders` stands for the set of these documents: entities always found together are judged as one.
     """
-    named = held.select("_row", F.explode(F.array_distinct(F.transform("entities", lambda e: F.concat_ws(":", e["kind"], _plain(e))))).alias("entity"))
+    named = held.select("_row", F.explode(F.array_distinct(F.flatten(F.transform("entities", _named)))).alias("entity"))
     known = named.groupBy("entity").agg(F.count("*").alias("with_entity"), F.bit_xor(F.xxhash64("_row")).alias("rows")) \
         .where("with_entity > 1").select("entity", "with_entity", F.xxhash64("with_entity", "rows").alias("holders"))
     return named.join(known, "entity").select("_row", "holders", "with_entity").distinct()
