@@ -1,15 +1,18 @@
 """Operators on single texts against plain definitions."""
 
+import os
 import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.conftest import data_root
 from tests.llm.rows import ODD, frame, prose
 from tideline.llm.decontamination import contaminated_by
 from tideline.llm.licenses import PHRASES, scan_licenses
 from tideline.llm.private_data import entities, sanitise
-from tideline.llm.quality import judge_quality
+from tideline.llm.quality import document_quality, judge_quality
 
 WORDS = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
@@ -81,6 +84,14 @@ def test_quality_counts(spark):
     assert got[len(texts) - 2].kept and not got[len(texts) - 1].kept
 
 
+def test_quality_agrees_with_labels(spark):
+    """Most texts labelled as junk go and nearly all good ones stay; the labels are used nowhere else."""
+    folder = os.path.join(data_root(), "sf0.1")
+    judged = document_quality(spark, folder).where("not base_failed").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
+    kept = {r.quality: r.share for r in judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("share")).collect()}
+    assert kept[0] < 0.1 and kept[1] > 0.98
+
+
 # All names, numbers and addresses below are made up for the test.
 PERSONAL = ["Write to a@b.com_x@y.org, or c@d", "1.2.3.4.5.6.7.8 and 999.1.1.1 and 001.002.003.004", "+1 (555) 010-9999 or +49 30 1234567.",
             "é 4111 1111 1111 1111, 4111111111111112 and 123", "+123 4567", "a.b+c@x-y.z0.org. 12-34--56"]

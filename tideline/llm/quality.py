@@ -1,7 +1,8 @@
-"""Quality rules: surface counts, and tokeniser fertility judged by bands per script.
+"""Quality rules: surface counts, and tokeniser fertility judged by what is usual in the corpus.
 
 A public vocabulary spells ordinary text in few, varied pieces.  Junk needs many pieces
-per character, falls back to bytes, or repeats the same few pieces.
+per character, falls back to bytes, or repeats the same few pieces.  Wide bands per script
+hold for any corpus; within them, a text is compared with all texts of its language and length.
 """
 
 from __future__ import annotations
@@ -12,8 +13,10 @@ from typing import NamedTuple
 
 import numpy as np
 import sentencepiece
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tideline.llm.storage import stored
 from tideline.llm.texts import spaced_words, with_text_columns
 from tideline.llm.tokenizers import model_bytes
 
@@ -42,6 +45,10 @@ SCRIPTS = {
 OTHER = Band(0.2, 20.0, 1.0, 3.0)
 # A text of n tokens cannot reach log2(n) bits; this share of it is asked for at most.
 OF_POSSIBLE_ENTROPY = 0.75
+# Texts of one language and length from which the usual measures are taken; fewer say too little.
+LEAST_ALIKE = 10
+# Standard deviations below the usual, over both measures together, from which a text is junk.
+TOO_FAR = 3.0
 # Words whose pieces a task remembers before it starts afresh.
 WORDS_KEPT = 300_000
 
@@ -108,23 +115,44 @@ def _judge(model: bytes) -> Callable:
     return lambda texts: [row(t) for t in texts]
 
 
-def judge_quality(docs: DataFrame, text: str = "text", tokenizer: str | None = None) -> DataFrame:
+def _below_usual(measure: str) -> Column:
+    """How far a measure lies below its median, in standard deviations estimated from the quartiles."""
+    low, middle, high = (F.col(f"_{measure}")[i] for i in range(3))
+    return (middle - F.col(measure)) / F.greatest((high - low) / 1.349, F.lit(0.01))
+
+
+def judge_quality(docs: DataFrame, text: str = "text", tokenizer: str | None = None, language: str = "lang",
+                  keep_text: bool = True) -> DataFrame:
     """Add quality measures and the verdict `kept` to every document.
 
     n_words, word_chars (characters in words), n_symbols, n_dup_lines (non-blank lines
     equal to an earlier one), n_repeat_words; base_failed: fewer than 50 words, or over
     half of them in repeated three-word windows; script, chars_per_token, byte_share and
-    token_entropy under the tokenizer; kept: none of the rules objects.  A text that is
+    token_entropy under the tokenizer; kept: none of the rules objects.  Characters per
+    token and entropy are judged together against all texts of the same language, script
+    and length; without a language column, of the same script and length.  A text that is
     null, empty or blank has no words, null token measures and is not kept.  Existing
-    columns of these names are replaced.
+    columns of these names are replaced; without keep_text the text column is left out.
     """
-    return with_text_columns(docs, text, partial(_judge, model_bytes(tokenizer)),
-                             "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
-                             "n_repeat_words bigint, base_failed boolean, script string, chars_per_token double, "
-                             "byte_share double, token_entropy double, kept boolean")
+    measured = with_text_columns(docs, text, partial(_judge, model_bytes(tokenizer)),
+                                 "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
+                                 "n_repeat_words bigint, base_failed boolean, script string, chars_per_token double, "
+                                 "byte_share double, token_entropy double, kept boolean")
+    measured = stored(measured if keep_text else measured.drop(text), "quality-measures")
+    names = measured.columns
+    alike = {"_language": F.coalesce(F.col(language).cast("string"), F.lit("")) if language in names else F.lit(""),
+             "_script": F.coalesce("script", F.lit("")),
+             "_length": F.coalesce(F.round(F.log2(F.col("word_chars") / F.col("chars_per_token"))), F.lit(-1.0))}
+    measured = measured.withColumns(alike)
+    measures = ("chars_per_token", "token_entropy")
+    usual = measured.where("not base_failed").groupBy(*alike).agg(
+        F.count("*").alias("_n"), *(F.percentile_approx(m, [0.25, 0.5, 0.75]).alias(f"_{m}") for m in measures))
+    usual = stored(usual.where(F.col("_n") >= LEAST_ALIKE), "usual-measures")
+    far = sum(map(_below_usual, measures)) / len(measures) ** 0.5 > TOO_FAR
+    return measured.join(usual, list(alike), "left").withColumn("kept", F.col("kept") & ~F.coalesce(far, F.lit(False))).select(*names)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality measures and verdict of every document."""
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    return judge_quality(docs).drop("text")
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text", "lang")
+    return judge_quality(docs, keep_text=False).drop("lang")
