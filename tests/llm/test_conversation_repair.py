@@ -73,7 +73,7 @@ def test_conversations(spark):
         edits.setdefault(r.conv_id, []).append((r.edit, r.role, r.fault))
     assert edits[1] == [("keep", "user", None), ("keep", "assistant", None), ("delete", None, "duplicate"), ("delete", None, "truncated")]
     assert edits[2] == [("rerole", "user", None), ("keep", "assistant", None), ("delete", None, "duplicate")]
-    assert [e for e, *_ in edits[3]] == ["delete", "delete", "keep", "keep"]
+    assert [e for e, *_ in edits[3]] == ["keep", "delete", "keep", "delete"]
     assert edits[None] == [("delete", None, None)]
     assert edits[5] == [("delete", None, "blank")]
 

@@ -17,6 +17,7 @@ leaves its part of the window to the others.
 from __future__ import annotations
 
 import os
+import struct
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from functools import cache, partial
@@ -133,42 +134,51 @@ def _cutter(phases: list[Phase], queue: int, window: int) -> Callable[[int, int]
     return cut
 
 
-@cache
-def _encoder(tokenizer: str) -> Callable[[str], bytes]:
-    """Token ids of a text as little-endian numbers of 32 bits; kept for all tasks of a worker.
+class WordIds(dict):
+    """Token ids of words as little-endian numbers of 32 bits, worked out when first asked for.
 
     White space always parts tokens, and so does the change from a letter to a full stop or
     comma, so words can be encoded one by one and remembered.
     """
-    model = Tokenizer.from_str(tokenizer)
-    known: dict[str, bytes] = {}
 
-    def spell(word: str) -> bytes:
+    def __init__(self, tokenizer: str):
+        super().__init__()
+        self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.model = self.tokenizer.model
+
+    def __missing__(self, word: str) -> bytes:
         if len(word) > 1 and word[-1] in ".," and word[-2].isalpha():
-            return ids_of(word[:-1]) + ids_of(word[-1])
-        if word.isascii() and not word.islower() and word.isalpha():
-            return ids_of(word.lower())
-        return np.array(model.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+            found = self[word[:-1]] + self[word[-1]]
+        elif not (word.isascii() and word.isalpha()):
+            found = self._packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        elif word.islower():  # nothing to normalise or to part
+            found = self._packed([token.id for token in self.model.tokenize(word)])
+        else:
+            found = self[word.lower()]
+        self[word] = found
+        return found
+
+    @staticmethod
+    def _packed(ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def of_text(self, text: str) -> bytes:
+        if len(self) > WORDS_KEPT:
+            self.clear()
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
-    def ids_of(word: str) -> bytes:
-        ids = known.get(word)
-        if ids is None:
-            ids = spell(word)
-            if len(known) >= WORDS_KEPT:
-                known.clear()
-            known[word] = ids
-        return ids
 
-    return lambda text: b"".join(map(ids_of, text.replace("\n", " ").split(" ")))
+# One for all tasks of a worker.
+_word_ids = cache(WordIds)
 
 
 def _tokenise(batches: Iterator[pa.RecordBatch], tokenizer: str, end: int) -> Iterator[pa.RecordBatch]:
-    encode, last = _encoder(tokenizer), np.array([end], "<u4").tobytes()
+    words, last = _word_ids(tokenizer), struct.pack("<I", end)
     part, before = TaskContext.get().partitionId(), {}
     for batch in batches:
         for i in range(0, batch.num_rows, ROWS_AT_ONCE):
             rows = batch.slice(i, ROWS_AT_ONCE)
-            ids = [encode(text or "") + last for text in rows.column("text").to_pylist()]
+            ids = [words.of_text(text or "") + last for text in rows.column("text").to_pylist()]
             places = []
             for source, made in zip(rows.column("source").to_pylist(), ids):
                 places.append(before.get(source, 0))
