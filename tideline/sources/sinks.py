@@ -8,9 +8,10 @@ version of each key, so results are replaced logically and never duplicated.
 from __future__ import annotations
 
 import time
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -107,3 +108,22 @@ def write_jdbc_latest(df: DataFrame, url: str, table: str, key_cols: Sequence[st
     flat = latest.select(*key_cols, "_r.*").withColumn("load_id", F.lit(time.time_ns()).cast("long"))
     (flat.write.mode("append").option("batchsize", batch_size)
          .jdbc(url, table, properties=properties or {}))
+
+
+def append_batch(df: DataFrame, path: str, batch_id: int, partition_cols: Sequence[str] = ()) -> None:
+    """Append a micro-batch to a table folder whose keys are read from the newest batch that has them.
+
+    A batch that is written again after a failure gets another attempt number, and readers keep one
+    attempt, so nothing counts twice.  No clock is involved.
+    """
+    marked = df.withColumns({"_batch": F.lit(batch_id).cast("long"), "_attempt": F.lit(uuid.uuid4().hex)})
+    marked.write.mode("append").partitionBy(*partition_cols).parquet(path)
+
+
+def read_newest(spark, path: str, key_cols: Sequence[str], among: Column | None = None) -> DataFrame:
+    """The rows that each key had in the newest batch holding it; ``among`` limits the keys."""
+    t = spark.read.parquet(path)
+    t = t if among is None else t.where(among)
+    written = F.struct("_batch", "_attempt")
+    newest = t.withColumn("_newest", F.max(written).over(Window.partitionBy(*key_cols)))
+    return newest.where(F.col("_newest") == written).drop("_newest", "_batch", "_attempt")
