@@ -6,7 +6,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tideline.plans.ordered import running, with_bucket, with_ordinal, with_time_halo
+from tideline.plans.ordered import adjacent, running, with_bucket, with_ordinal, with_time_halo
 
 ROWS = st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b"]),   # one key holds most rows
                           st.integers(0, 40),                                  # ts with many ties
@@ -60,3 +60,19 @@ def test_range_frame_with_halo_matches_brute_force(spark, rows, width, reach):
     for _, r in pdf.iterrows():
         frame = pdf[(pdf.id == r.id) & (pdf.ts >= r.ts - reach) & (pdf.ts <= r.ts)].vc.dropna()
         assert got[r.seq] == (int(frame.sum()) if len(frame) else None)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=ROWS, width=st.integers(1, 15), offset=st.sampled_from([-1, 1]))
+def test_adjacent_rows_match_brute_force(spark, rows, width, offset):
+    df, pdf = _frame(spark, rows)
+    for order in (["ts", "seq"], ["seq"]):
+        b = with_bucket(df, order[0], width)
+        got = {r.seq: (r.n_seq, r.n_vc) for r in adjacent(b, ["id"], order, offset, ["seq", "vc"], "n_").collect()}
+        both = {r.seq for r in adjacent(b, ["id"], order, offset, ["seq", "vc"], "n_", how="inner").collect()}
+        for _, g in pdf.sort_values(order).groupby("id"):
+            rows_ = [(int(s), None if pd.isna(v) else int(v)) for s, v in zip(g.seq, g.vc)]
+            beside = [(None, None), *rows_[:-1]] if offset < 0 else [*rows_[1:], (None, None)]
+            assert [got[s] for s, _ in rows_] == beside
+            assert both.isdisjoint({s for (s, _), (n, _) in zip(rows_, beside) if n is None})
+        assert len(both) == len(pdf) - pdf.id.nunique()

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tideline.operators.sequence import (bucketed, changelog, count_blocks, count_slides, ordinal,
+from tideline.operators.sequence import (beside, bucketed, changelog, count_blocks, count_slides, ordinal,
                                          rolling)
-from tideline.plans.ordered import BUCKET, neighbor, running
+from tideline.plans.ordered import BUCKET, running
 from tideline.sources.tables import read_table
 
 ARRIVAL = ["seq"]
@@ -196,8 +196,8 @@ FROM sensor_readings
 
 def consecutive_high_readings(spark: SparkSession, tables_dir: str, threshold: int = 10) -> DataFrame:
     """Alert when a reading and the sensor's previous reading are both above ``threshold``."""
-    r = ordinal(readings(spark, tables_dir).select("seq", "id", "vc"), ["id"], ARRIVAL)
-    pairs = neighbor(r, ["id"], -1, ["vc"], "prev_", how="inner")
+    r = readings(spark, tables_dir).select("seq", "id", "vc")
+    pairs = beside(r, ["id"], ARRIVAL, -1, ["vc"], "prev_", how="inner")
     out = pairs.where((F.col("vc") > threshold) & (F.col("prev_vc") > threshold))
     return out.select("seq", "id", "prev_vc", "vc")
 

@@ -4,8 +4,7 @@ Stages are Spark Columns (conditions on one row); there is no pattern
 language.  Each pattern shape is compiled by hand into joins and running
 aggregates over the key's ordered rows:
 
-* "next row" relations use the row's position within its key and an
-  equi-join on (key, position);
+* "next row" relations look into the same bucket of the key's ordered rows;
 * "first later row of a kind" is a running minimum in reverse order;
 * time-bounded combinations (``within``) are equi-joins on (key, time
   bucket) with the bucket width equal to the time limit, so every pair is
@@ -22,8 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.functions.time import floor_to
-from tideline.operators.sequence import ordinal, rolling
-from tideline.plans.ordered import join_on, neighbor
+from tideline.operators.sequence import beside, ordinal, rolling
+from tideline.plans.ordered import join_on
 
 
 def _flag(c: Column) -> Column:
@@ -47,6 +46,10 @@ class Events:
     def numbered(self, df: DataFrame | None = None, name: str = "rn") -> DataFrame:
         return ordinal(self.df if df is None else df, self.keys, self.order, name)
 
+    def next_to(self, offset: int, cols: Sequence[str], prefix: str, how: str = "left", df: DataFrame | None = None) -> DataFrame:
+        """Each row with columns of the row before (-1) or after (1) it."""
+        return beside(self.df if df is None else df, self.keys, self.order, offset, cols, prefix, how)
+
     def first_after(self, specs: dict[str, str], df: DataFrame | None = None, carry: Sequence[str] = ()) -> DataFrame:
         """For each row, the (t, tiebreak, *carry) of the first strictly later row of each stage."""
         base = self.df if df is None else df
@@ -75,8 +78,7 @@ def single(ev: Events, stage: str) -> DataFrame:
 
 def next_is(ev: Events, a: str, b: str, negate: bool = False) -> DataFrame:
     """A rows whose next row exists and is (``negate``: is not) B; adds ``n_<tiebreak>``."""
-    n = ev.numbered()
-    pairs = neighbor(n, ev.keys, 1, [f"_{b}", ev.tiebreak, ev.t], "n_", how="inner")
+    pairs = ev.next_to(1, [f"_{b}", ev.tiebreak, ev.t], "n_", how="inner")
     cond = F.col(f"n__{b}")
     return pairs.where(F.col(f"_{a}") & (~cond if negate else cond))
 
@@ -128,11 +130,9 @@ def combinations(ev: Events, a: str, within: int) -> DataFrame:
 def successive(ev: Events, a: str, consecutive: bool) -> DataFrame:
     """A row paired with the next A row: adjacent in all rows (``consecutive``) or among A rows only."""
     if consecutive:
-        n = ev.numbered()
-        pairs = neighbor(n, ev.keys, 1, [f"_{a}", ev.tiebreak], "n_", how="inner")
+        pairs = ev.next_to(1, [f"_{a}", ev.tiebreak], "n_", how="inner")
         return pairs.where(F.col(f"_{a}") & F.col(f"n__{a}"))
-    only_a = ev.numbered(ev.df.where(F.col(f"_{a}")))
-    return neighbor(only_a, ev.keys, 1, [ev.tiebreak], "n_", how="inner")
+    return ev.next_to(1, [ev.tiebreak], "n_", how="inner", df=ev.df.where(F.col(f"_{a}")))
 
 
 def runs_until(ev: Events, a: str, stop: str, within: int, at_least: int = 2) -> DataFrame:
@@ -190,8 +190,7 @@ def greedy(ev: Events, a: str, b: str, at_least: int = 2) -> DataFrame:
 
 def optional_then(ev: Events, a: str, b: str) -> DataFrame:
     """Each B alone (``a_s`` null) and, when its previous row is A, also with that A."""
-    n = ev.numbered()
-    prev = neighbor(n, ev.keys, -1, [f"_{a}", ev.tiebreak], "p_", how="left")
+    prev = ev.next_to(-1, [f"_{a}", ev.tiebreak], "p_")
     bs = prev.where(F.col(f"_{b}"))
     alone = bs.select(*ev.keys, F.lit(None).cast("long").alias("a_s"), F.col(ev.tiebreak).alias("b_s"))
     with_a = bs.where(F.col(f"p__{a}")).select(*ev.keys, F.col(f"p_{ev.tiebreak}").alias("a_s"),
@@ -202,15 +201,13 @@ def optional_then(ev: Events, a: str, b: str) -> DataFrame:
 def group_twice(ev: Events, a: str, b: str) -> DataFrame:
     """(A next B) followed later by another (A next B): each group with the next group."""
     groups = next_is(ev, a, b).select(*ev.keys, ev.t, ev.tiebreak, F.col(f"n_{ev.tiebreak}").alias("b_s"))
-    g = ev.numbered(groups, "grn")
-    return neighbor(g, ev.keys, 1, [ev.tiebreak, "b_s"], "n2_", ordinal="grn", how="inner")
+    return ev.next_to(1, [ev.tiebreak, "b_s"], "n2_", how="inner", df=groups)
 
 
 def next_within(ev: Events, a: str, b: str, within: int) -> DataFrame:
     """A immediately followed by B within ``within``: ``matched``; no next row in time: ``timeout``;
     a next row in time that is not B breaks the match (no row)."""
-    n = ev.numbered()
-    pairs = neighbor(n, ev.keys, 1, [f"_{b}", ev.tiebreak, ev.t], "n_", how="left")
+    pairs = ev.next_to(1, [f"_{b}", ev.tiebreak, ev.t], "n_")
     a_rows = pairs.where(F.col(f"_{a}"))
     in_time = F.col(f"n_{ev.t}").isNotNull() & (F.col(f"n_{ev.t}") - F.col(ev.t) < within)
     status = F.when(in_time & F.col(f"n__{b}"), "matched").when(~in_time, "timeout")

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tideline.plans.ordered import (BUCKET, choose_width, join_on, running, with_bucket, with_ordinal,
+from tideline.plans.ordered import (BUCKET, adjacent, choose_width, join_on, running, with_bucket, with_ordinal,
                                     with_time_halo)
 from tideline.session import rows_per_bucket
 
@@ -40,6 +40,12 @@ def ordinal(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
     return with_ordinal(b, keys, _cols(order), name=name).drop(BUCKET)
 
 
+def beside(df: DataFrame, keys: Sequence[str], order: Sequence[str], offset: int, cols: Sequence[str], prefix: str,
+           how: str = "left", width: int | None = None) -> DataFrame:
+    """Columns of the previous or next row of the key (see :func:`tideline.plans.ordered.adjacent`)."""
+    return adjacent(bucketed(df, order[0], width), keys, order, offset, cols, prefix, how).drop(BUCKET)
+
+
 def count_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[str], size: int,
                  aggs: Sequence[Column], rn: str = "rn") -> DataFrame:
     """Tumbling count windows: blocks of ``size`` rows; an incomplete last block is dropped."""

@@ -224,16 +224,28 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
         for name, kind, _ in specs])
 
 
-def neighbor(df: DataFrame, keys: Sequence[str], offset: int, cols: Sequence[str],
-             prefix: str, ordinal: str = "rn", how: str = "left") -> DataFrame:
-    """Attach columns of the row ``offset`` positions away in the same key.
+def adjacent(df: DataFrame, keys: Sequence[str], order: Sequence[str], offset: int, cols: Sequence[str],
+             prefix: str, how: str = "left", bucket: str = BUCKET) -> DataFrame:
+    """Attach columns of the previous (``offset=-1``) or next (``1``) row of the same key in ``order``.
 
-    An equi-join on (key, ordinal): both sides spread evenly over tasks
-    however large one key is.  ``offset=-1`` is the previous row.
+    The row is looked up inside the bucket; only the last row on that side takes it from
+    the table of bucket edges, which has one row per key and bucket.  ``how="inner"`` leaves out
+    rows that have no such row.
     """
-    other = df.select(*keys, (F.col(ordinal) - F.lit(offset)).alias(ordinal),
-                      *[F.col(c).alias(prefix + c) for c in cols])
-    return join_on(df, other, [*keys, ordinal], how)
+    columns = df.columns
+    df, at, place = _placed(df, keys, bucket)
+    edge, shifted = (F.min_by, F.lead) if offset > 0 else (F.max_by, F.lag)
+    if len(order) == 1:  # one numeric order column: buffers of fixed width, so it hash-aggregates
+        found = [edge(c, order[0]).alias(c) for c in cols]
+        edges = df.groupBy(*at, place).agg(*found).select(*at, place, F.struct(*cols).alias("_edge"))
+    else:
+        edges = df.groupBy(*at, place).agg(edge(F.struct(*cols), F.struct(*order)).alias("_edge"))
+    beyond = edges.select(*at, place, shifted("_edge").over(Window.partitionBy(*at).orderBy(place)).alias("_beyond"))
+    inside = shifted(F.struct(*cols)).over(Window.partitionBy(*at, place).orderBy(*order))
+    out = df.join(beyond, [*at, place]).withColumn("_beside", F.coalesce(inside, "_beyond"))
+    if how == "inner":
+        out = out.where("_beside is not null")
+    return out.select(*columns, *[F.col("_beside")[c].alias(prefix + c) for c in cols])
 
 
 def with_time_halo(df: DataFrame, time_col: str, width: int, reach: int, bucket: str = BUCKET,
