@@ -81,6 +81,14 @@ def test_level_alerts_do_not_depend_on_batches(spark, files):
     assert got == [("alert", 5000, 70), ("alert", 18_000, 156), ("alert", 35_000, 249), ("late", 2000, 7)]
 
 
+@pytest.mark.parametrize("rows_per_batch", [500, 4000, None])
+def test_stored_level_alerts_equal_live_ones(spark, rows_per_batch):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    live = rows_of_spark(streams.level_alerts(read_stream(spark, tables, "sensor_readings")))
+    stored = streams.stored_level_alerts(read_table(spark, tables, "sensor_readings"), rows_per_batch=rows_per_batch)
+    assert_same(rows_of_spark(stored), live)
+
+
 def test_running_history_stream_matches_batch(spark, sf001):
     out, ck = fresh_dir(spark, "history"), fresh_dir(spark, "history-checkpoint")
     streams.running_history_stream(read_stream(spark, sf001, "sensor_readings"), out, ck)

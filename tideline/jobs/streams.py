@@ -13,16 +13,16 @@ from pyspark.sql import functions as F
 
 from tideline.jobs.shop import hourly_page_view_counts, page_view_rows, top_n_per_window
 from tideline.jobs.telemetry import replay_upsert_log, upsert_records
+from tideline.operators.lateness import with_watermark_at_arrival
 from tideline.operators.sequence import ordinal
-from tideline.session import fresh_dir
+from tideline.session import fresh_dir, rows_per_bucket
+from tideline.sources.replay import replay, write_history
 from tideline.sources.sinks import (append_version, json_records, publish, read_csv_folder, read_latest, read_topic,
                                     write_csv_folder)
 from tideline.sources.tables import read_stream, read_table
-from tideline.streaming.operators import divert_late_rows_stream
+from tideline.streaming.operators import divert_late_rows_stream, use_rocksdb_state
 from tideline.streaming.processors import HISTORY_SCHEMA, LEVEL_ALERT_SCHEMA, HistoryProcessor, LevelAlertProcessor
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def _run(writer, checkpoint: str) -> None:
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -222,6 +222,23 @@ def sensor_json_export(spark: SparkSession, tables_dir: str, target: str | None
 END_OF_LOG, END_OF_TIME = "", 4_102_444_800_000
 
 
+def _level_alerts(rows: DataFrame, delay_ms: int) -> DataFrame:
+    """Totals and alerts of a stream of on-time readings, by :class:`LevelAlertProcessor`."""
+    # one millisecond more than rows can be late, as a row right at the watermark would be dropped
+    timed = rows.select("id", "ts", "seq", "vc").withColumn("et", F.timestamp_millis("ts")) \
+        .withWatermark("et", f"{delay_ms + 1} milliseconds")
+    return timed.groupBy("id").transformWithStateInPandas(LevelAlertProcessor(), LEVEL_ALERT_SCHEMA, "append", "EventTime")
+
+
+def _with_late(spark: SparkSession, out: str, late: DataFrame) -> DataFrame:
+    apart = late.select("id", F.lit("late").alias("kind"), "seq", "ts", F.col("vc").cast("long").alias("value"))
+    return spark.read.schema(LEVEL_ALERT_SCHEMA).parquet(out).where(F.col("id") != END_OF_LOG).union(apart)
+
+
+def _end_of_log(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([(END_OF_LOG, END_OF_TIME, -1, None)], "id string, ts long, seq long, vc int")
+
+
 def level_alerts(readings: DataFrame, delay_ms: int = 3000) -> DataFrame:
     """Running totals and timer alerts of a finite stream of readings, late ones set apart.
 
@@ -231,34 +248,52 @@ def level_alerts(readings: DataFrame, delay_ms: int = 3000) -> DataFrame:
     (see :class:`LevelAlertProcessor`).
     """
     spark = readings.sparkSession
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     on_time, late, marks, first, second, out = (fresh_dir(spark, f"level-alerts-{n}") for n in
                                                 ("on-time", "late", "marks", "divert-checkpoint", "checkpoint", "out"))
     divert_late_rows_stream(readings.select("id", "ts", "seq", "vc"), on_time, late, marks, first, delay=delay_ms)
     stored = spark.read.parquet(on_time)
-    end = spark.createDataFrame([(END_OF_LOG, END_OF_TIME, -1)], "id string, ts long, seq long")
-    append_version(end.withColumns({"vc": F.lit(None).cast("int"), "batch_id": F.lit(-1)}), on_time)
-    # one millisecond more than rows can be late, as a row right at the watermark would be dropped
-    rows = spark.readStream.schema(stored.schema).parquet(on_time).select("id", "ts", "seq", "vc") \
-        .withColumn("et", F.timestamp_millis("ts")).withWatermark("et", f"{delay_ms + 1} milliseconds")
-    alerts = rows.groupBy("id").transformWithStateInPandas(LevelAlertProcessor(), LEVEL_ALERT_SCHEMA, "append", "EventTime")
-    _run(alerts.writeStream.format("parquet").option("path", out), second)
-    apart = spark.read.parquet(late).select("id", F.lit("late").alias("kind"), "seq", "ts", F.col("vc").cast("long").alias("value"))
-    return spark.read.schema(LEVEL_ALERT_SCHEMA).parquet(out).where(F.col("id") != END_OF_LOG).union(apart)
+    append_version(_end_of_log(spark).withColumn("batch_id", F.lit(-1)), on_time)
+    with use_rocksdb_state(spark):
+        alerts = _level_alerts(spark.readStream.schema(stored.schema).parquet(on_time), delay_ms)
+        _run(alerts.writeStream.format("parquet").option("path", out), second)
+    return _with_late(spark, out, spark.read.parquet(late))
+
+
+def stored_level_alerts(readings: DataFrame, delay_ms: int = 3000, rows_per_batch: int | None = None) -> DataFrame:
+    """As :func:`level_alerts` for a stored log, however large its sensors are.
+
+    Late readings are told apart in one pass over the table.  The others are played back in
+    the order of arrival, ``rows_per_batch`` at a time, so a task holds a sensor's readings of one batch
+    and those that the watermark has not passed yet, never its whole log.
+    """
+    spark = readings.sparkSession
+    history, out, checkpoint = (fresh_dir(spark, f"level-alerts-{n}") for n in ("history", "out", "checkpoint"))
+    marked = with_watermark_at_arrival(readings.select("id", "ts", "seq", "vc"), delay=delay_ms)
+    late = F.coalesce(F.col("ts") <= F.col("wm"), F.lit(False))
+    on_time = ordinal(marked.where(~late).drop("wm"), [], ["seq"], "position")
+    end = _end_of_log(spark).withColumn("position", F.lit(readings.count() + 1).cast("long"))
+    write_history(on_time.unionByName(end), history, rows_per_batch or rows_per_bucket(spark))
+    with use_rocksdb_state(spark):
+        query = _level_alerts(replay(spark, history, "id string, ts long, seq long, vc int"), delay_ms).writeStream \
+            .format("parquet").option("path", out).option("checkpointLocation", checkpoint).start()
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    return _with_late(spark, out, marked.where(late))
 
 
 def keyed_process_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-sensor totals, timer alerts and late readings over the stored sensor log read as a stream."""
-    return level_alerts(read_stream(spark, tables_dir, "sensor_readings"))
+    """Per-sensor totals, timer alerts and late readings of the stored sensor log, by logic with state and timers."""
+    return stored_level_alerts(read_table(spark, tables_dir, "sensor_readings"))
 
 
 def running_history_stream(stream: DataFrame, out_path: str, checkpoint: str) -> None:
     """Maintain each sensor's full reading history in list state (restartable)."""
-    spark = stream.sparkSession
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     hist = stream.select("id", "ts", "seq", "vc").groupBy("id").transformWithStateInPandas(
         HistoryProcessor(), HISTORY_SCHEMA, "append", "None")
-    _run(hist.writeStream.format("parquet").option("path", out_path), checkpoint)
+    with use_rocksdb_state(stream.sparkSession):
+        _run(hist.writeStream.format("parquet").option("path", out_path), checkpoint)
 
 
 def running_history(spark: SparkSession, tables_dir: str) -> DataFrame:
