@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tideline.jobs import shop, streams
 from tideline.session import fresh_dir
-from tideline.sources.tables import read_stream, read_table
+from tideline.sources.tables import SCHEMAS, read_stream, read_table
 
 from .compare import assert_same, rows_of_duck, rows_of_spark
 from .conftest import duck
@@ -42,6 +42,16 @@ def test_hourly_page_views_rerun_replaces_hours(spark, sf001):
                 rows_of_duck(duck(sf001), shop.HOURLY_PAGE_VIEWS_SQL))
 
 
+def test_hourly_page_views_rerun_empties_hours(spark):
+    out, hour = fresh_dir(spark, "hourly-empty"), 1_741_046_400
+    views = spark.createDataFrame([(1, 1, None, "pv", hour + 3600 * h) for h in (0, 1, 1, 2)], SCHEMAS["behaviors"])
+    streams.hourly_page_views_job(views, out)
+    # a rerun over the first two hours, after the rows of the second were withdrawn
+    streams.hourly_page_views_job(views.where(F.col("ts") != hour + 3600), out, hours=(hour, hour + 7200))
+    found = streams.read_hourly_page_views(spark, out).select(F.unix_seconds("window_start"), "pv")
+    assert sorted(rows_of_spark(found)) == [(hour, 1), (hour + 7200, 1)]
+
+
 def test_sensor_sum_upsert_log(spark, tables):
     got = rows_of_spark(streams.sensor_sum_upsert(spark, tables))
     assert_same(got, rows_of_duck(duck(tables), "SELECT id, sum(vc::BIGINT) FROM sensor_readings GROUP BY id"))

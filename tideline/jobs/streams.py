@@ -17,8 +17,8 @@ from tideline.operators.lateness import with_watermark_at_arrival
 from tideline.operators.sequence import ordinal
 from tideline.session import fresh_dir, rows_per_bucket
 from tideline.sources.replay import replay, write_history
-from tideline.sources.sinks import (append_version, json_records, publish, read_csv_folder, read_latest, read_topic,
-                                    write_csv_folder)
+from tideline.sources.sinks import (append_batch, append_version, json_records, publish, read_csv_folder, read_latest,
+                                    read_newest, read_topic, write_csv_folder)
 from tideline.sources.tables import read_stream, read_table
 from tideline.streaming.operators import divert_late_rows_stream, use_rocksdb_state
 from tideline.streaming.processors import HISTORY_SCHEMA, LEVEL_ALERT_SCHEMA, HistoryProcessor, LevelAlertProcessor
@@ -57,13 +57,14 @@ EXACTLY_ONCE_RELAY_SQL = "SELECT seq, id, ts, vc FROM sensor_readings"
 # ---------------------------------------------------------------------------
 # One definition for live and stored data
 
-def hourly_page_views_job(df: DataFrame, out_path: str, checkpoint: str | None = None) -> None:
+def hourly_page_views_job(df: DataFrame, out_path: str, checkpoint: str | None = None,
+                          hours: tuple[int, int] | None = None) -> None:
     """Hourly page views into a table keyed by hour, from a stream or stored history.
 
     The same transformation serves both.  Every write appends a version and
-    each hour is read from its newest version, so a streaming update or a
-    batch rerun over a range of hours replaces exactly those hours.  No
-    watermark is set: late rows still update their hour.
+    each hour is read from its newest version.  No watermark is set: late rows
+    still update their hour.  A batch rerun can name its range of ``hours`` (epoch
+    seconds, the end excluded): exactly these are replaced, and those without page views go.
     """
     counts = hourly_page_view_counts(df)
 
@@ -72,12 +73,18 @@ def hourly_page_views_job(df: DataFrame, out_path: str, checkpoint: str | None =
 
     if df.isStreaming:
         _run(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint)
-    else:
+    elif hours is None:
         write(counts)
+    else:
+        start = F.timestamp_seconds(F.col("id") * 3600)
+        every = df.sparkSession.range(hours[0] // 3600, -(-hours[1] // 3600)).select(
+            start.alias("window_start"), (start + F.expr("INTERVAL 1 HOUR")).alias("window_end"), F.lit(0).cast("long").alias("pv"))
+        write(every.unionByName(counts).groupBy("window_start", "window_end").agg(F.sum("pv").alias("pv")).join(
+            every.select("window_start"), "window_start", "left_semi"))
 
 
 def read_hourly_page_views(spark: SparkSession, out_path: str) -> DataFrame:
-    return read_latest(spark, out_path, ["window_start"]).select("window_start", "window_end", "pv")
+    return read_latest(spark, out_path, ["window_start"]).select("window_start", "window_end", "pv").where("pv > 0")
 
 
 def hourly_page_views_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,36 +105,40 @@ def hot_items_stream(stream: DataFrame, counts_path: str, top_path: str, checkpo
                      watermark: str | None = None) -> None:
     """Every five minutes, the top ``n`` items of the past hour, maintained by a stream.
 
-    Window counts are kept in update mode; each micro-batch appends the
-    changed counts (partitioned by day) and re-ranks only the windows
-    it touched from the newest counts, appending their top ``n`` as a new
-    version keyed by window end; stored counts of other days are not read.  A ``watermark`` bounds the count state;
-    without one every late row still updates its windows.
+    The stream's state is one count per item and five minutes.  Each micro-batch stores the counts that
+    changed, laid out by day, and ranks only the windows they are in anew, from the stored counts of
+    those days.  A ``watermark`` bounds the state; without one every late row still updates its windows.
     """
     pv = page_view_rows(stream).withColumn("_et", F.timestamp_seconds("ts"))
     if watermark:
         pv = pv.withWatermark("_et", watermark)
-    counts = pv.groupBy(F.window("_et", "1 hour", "5 minutes").alias("_w"), "item_id").agg(
-        F.count(F.lit(1)).alias("item_count"))
+    counts = pv.groupBy(F.window("_et", "5 minutes").alias("_w"), "item_id").agg(F.count(F.lit(1)).alias("item_count"))
+    slot, day = F.unix_seconds("_w.start") / 300, F.col("slot") / 288
+    ends = F.explode(F.sequence(F.col("slot") + 1, F.col("slot") + 12)).alias("end")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        changed = batch.select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
-                               "item_id", "item_count", F.to_date("_w.end").alias("day")).persist()
-        version = append_version(changed.repartition("day", F.pmod("item_id", F.lit(8))), counts_path, partition_cols=["day"])
-        days = [r.day for r in changed.select("day").distinct().collect()]
-        touched = changed.select("window_end").distinct()
-        current = read_latest(spark, counts_path, ["window_end", "item_id"], F.col("day").isin(days)) \
-            .join(touched, "window_end", "left_semi")
-        append_version(top_n_per_window(current, n), top_path, version)
+        changed = batch.select(slot.cast("long").alias("slot"), "item_id", "item_count") \
+            .withColumn("day", F.floor(day).cast("int")).persist()
+        append_batch(changed.repartition("day", "item_id"), counts_path, batch_id, ["day"])
+        touched = changed.select(ends).distinct()
+        # a changed window holds slots up to an hour away, which may lie in the day before or after
+        days = sorted({r.day + d for r in changed.select("day").distinct().collect() for d in (-1, 0, 1)})
+        near = read_newest(spark, counts_path, ["day", "slot", "item_id"], F.col("day").isin(days))
+        windows = near.select("item_id", "item_count", ends).join(touched, "end", "left_semi") \
+            .groupBy("end", "item_id").agg(F.sum("item_count").alias("item_count")) \
+            .select(F.timestamp_seconds(F.col("end") * 300 - 3600).alias("window_start"),
+                    F.timestamp_seconds(F.col("end") * 300).alias("window_end"), "item_id", "item_count")
+        append_batch(top_n_per_window(windows, n), top_path, batch_id)
         changed.unpersist()
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    with use_rocksdb_state(stream.sparkSession):
+        _run(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint)
 
 
 def read_hot_items(spark: SparkSession, top_path: str) -> DataFrame:
     """The current ranking: each window end's newest top items."""
-    return read_latest(spark, top_path, ["w_end"]).select("w_start", "w_end", "item_id", "item_count", "rk")
+    return read_newest(spark, top_path, ["w_end"]).select("w_start", "w_end", "item_id", "item_count", "rk")
 
 
 def live_hot_items(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,11 +11,23 @@ import time
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def next_version(spark, path: str) -> int:
+    """One more than the highest version stored in a table folder; 1 for a new one."""
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return 1
+    return (stored.agg(F.max("_version")).first()[0] or 0) + 1
+
+
 def append_version(df: DataFrame, path: str, version: int | None = None,
                    partition_cols: Sequence[str] = ()) -> int:
     """Append ``df`` to a table folder as one new version (a rising number); returns it.
@@ -23,8 +35,9 @@ def append_version(df: DataFrame, path: str, version: int | None = None,
     Together with :func:`read_latest` this is a keyed upsert that never
     deletes: the newest version of a key replaces older ones when read.
     ``partition_cols`` lay the folder out so that reads of a few keys prune.
+    A table has one writer at a time.
     """
-    v = time.time_ns() if version is None else version
+    v = next_version(df.sparkSession, path) if version is None else version
     writer = df.withColumn("_version", F.lit(v).cast("long")).write.mode("append")
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
