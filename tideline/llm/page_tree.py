@@ -9,7 +9,7 @@ from html import unescape
 # Comments, elements whose content is no markup, tags, and declarations, in this order.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|title|textarea|template|noscript|iframe|svg|select)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<raw>script|style|title|textarea)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>[^>\"']*(?:(?:\"[^\"]*\"|'[^']*')[^>\"']*)*)>"
     r"|<[!?/][^>]*>"
     r"|<[a-z][^>]*>", re.DOTALL | re.IGNORECASE)
@@ -17,10 +17,14 @@ NAMED = re.compile(r"\b(?:class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)
 PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
-                   "strike strong sub sup time tt u var".split())
 ENDS_PARAGRAPH = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 "
                            "header hr main menu nav ol p pre section table ul".split())
+# Elements that stand on their own in the page; all others are part of the text around them.
+BLOCKS = ENDS_PARAGRAPH | frozenset("audio body button canvas caption center dd dialog dt figcaption head hgroup html legend li "
+                                    "object optgroup option summary tbody td tfoot th thead tr video".split())
+# Elements whose text is not shown as part of the page.
+HIDDEN = frozenset("iframe noscript select svg template".split())
+HIDDEN_EDGES = re.compile(rf"<(/?)({'|'.join(sorted(HIDDEN))})\b(?![^<>]*/>)", re.IGNORECASE)
 # An element closes open ones of the second kind, unless one of the third kind stands between.
 CLOSES = {"li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr td th", "table"),
           "td": ("td th", "tr table"), "th": ("td th", "tr table"), "option": ("option", "select")}
@@ -63,19 +67,34 @@ def clues_of(attributes: str) -> frozenset[str]:
     return frozenset(CLUE_OF[w] for part in PARTS.findall(names) if (w := part.lower()) in CLUE_OF)
 
 
+def hiding(html: str) -> set[int]:
+    """Where the hidden elements begin that also end; a start tag without an end tag hides nothing."""
+    begun: dict[str, list[int]] = {}
+    closed = set()
+    for m in HIDDEN_EDGES.finditer(html):
+        begins = begun.setdefault(m[2].lower(), [])
+        if not m[1]:
+            begins.append(m.start())
+        elif begins:
+            closed.add(begins.pop())
+    return closed
+
+
 def parse(html: str) -> list[Block]:
     """The blocks of a page, parents before children; the first is the page itself.
 
-    Missing end tags are supplied, stray ones ignored.  Text in scripts, styles, titles
-    and the like is left out.  A line break counts as white space.
+    Missing end tags are supplied, stray ones ignored.  Text in scripts, styles, titles,
+    drawings and the like is left out.  A line break counts as white space.  Links, emphasis
+    and other elements within a line never part the text around them.
     """
     blocks = [Block(-1, "page", frozenset(), "")]
     open_tags: list[tuple[str, int]] = []  # tag, block its text belongs to
-    links = place = at = 0
+    hides = hiding(html)
+    links = hidden = place = at = 0
 
     def text(upto: int) -> None:
         nonlocal place
-        if upto > at:
+        if upto > at and not hidden:
             block = blocks[open_tags[-1][1] if open_tags else 0]
             value = unescape(html[at:upto])
             block.texts.append((place, value))
@@ -85,8 +104,9 @@ def parse(html: str) -> list[Block]:
             place += 1
 
     def close(index: int) -> None:
-        nonlocal links
+        nonlocal hidden, links
         links -= sum(tag == "a" for tag, _ in open_tags[index:])
+        hidden -= sum(tag in HIDDEN for tag, _ in open_tags[index:])
         del open_tags[index:]
 
     for m in TOKEN.finditer(html):
@@ -102,6 +122,8 @@ def parse(html: str) -> list[Block]:
                     close(i)
                     break
             continue
+        if tag in HIDDEN and m.start() not in hides:
+            continue
         if tag in ENDS_PARAGRAPH:
             kinds, stop = frozenset("p"), frozenset(("td", "th", "li"))
         else:
@@ -118,11 +140,11 @@ def parse(html: str) -> list[Block]:
                 blocks[here].texts.append((place, " "))
                 place += 1
             continue
-        clues = clues_of(m["attributes"])
-        if tag not in INLINE or clues:
-            blocks.append(Block(here, tag, clues, m["attributes"]))
+        if tag in BLOCKS and not hidden:
+            blocks.append(Block(here, tag, clues_of(m["attributes"]), m["attributes"]))
             here = len(blocks) - 1
         links += tag == "a"
+        hidden += tag in HIDDEN
         open_tags.append((tag, here))
     text(len(html))
     return blocks
