@@ -139,6 +139,20 @@ def test_sanitised_distant_terms(spark):
         assert clean[i].text == texts[i].replace("+1 (555) 777-1234", "[phone]")
 
 
+def test_sanitised_single_document(spark):
+    """A name that one document repeats and no other has goes with the number that only this document holds."""
+    # The names and numbers are made up for the test.
+    texts = ["Zorbanek lives at home, call +1 (555) 010-9999, says Zorbanek", f"Quandelo and Quandelo {prose(1, 20)}",
+             f"{prose(2, 90)} u@example.org", *[prose(i, 60) for i in range(100, 160)], "lives at home, says call"]
+    clean = rows(sanitise(frame(spark, texts)))
+    assert clean[0].text == " lives at home, call [phone], says "
+    assert clean[2].text == texts[2].replace("u@example.org", "[email]")
+    assert [clean[i].text for i in (1, *range(3, len(texts)))] == [texts[1], *texts[3:]]
+    alone = rows(sanitise(frame(spark, [f"{prose(3, 60)} u@example.org", None])))
+    assert alone[0].text == f"{prose(3, 60)} [email]"
+    assert sanitise(frame(spark, texts).limit(0)).count() == 0
+
+
 def test_sanitised_mail_domain(spark):
     """A name found only with addresses of one domain gives the domain away, though no address repeats."""
     # The names and addresses are made up for the test.

@@ -6,6 +6,8 @@ number range it belongs to.  How strongly is estimated from the whole corpus: th
 pointwise mutual information of word and entity, as a share of the entity's own
 information, is 0 for unrelated words and 1 for a word found nowhere else.  Words over a
 threshold are generalised, over a higher one removed, wherever they stand in the document.
+An entity may stand in a single document; then a word that this document repeats and no
+other one has points to it just as surely.
 Everything here is made of DataFrame functions.
 """
 
@@ -15,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.llm.storage import stored
+from tideline.llm.texts import set_aside
 
 # Kinds of entities in their order, as Java patterns.  Possessive quantifiers and the look
 # behind only save time: no match could start or end elsewhere.
@@ -130,11 +133,21 @@ def entity_holders(held: DataFrame) -> DataFrame:
     return named.join(known, "entity").select("_row", "holders", "with_entity").distinct()
 
 
-def disclosing_terms(docs: DataFrame, text: str, held: DataFrame, held_text: str, holders: DataFrame) -> DataFrame:
+def own_terms(held: DataFrame, held_text: str, spread: DataFrame, vocabulary: int, chars: int) -> DataFrame:
+    """(_row, term, disclosure) of the words that a document repeats and no other document has.
+
+    A word as common everywhere as in this document would miss all others by chance alone in small
+    corpora, or if the document is most of the corpus; such words don't count.
+    """
+    repeated = held.select("_row", F.length(held_text).alias("length"), F.explode(_words(held_text)).alias("term")) \
+        .groupBy("_row", "length", "term").agg(F.count("*").alias("times")).where("times > 1")
+    missed = F.exp(-F.col("times") * (F.lit(chars) / F.col("length") - 1))
+    return repeated.where(F.lit(vocabulary) * missed < BY_CHANCE).join(spread, "term", "left_anti") \
+        .select("_row", "term", F.lit(1.0).alias("disclosure"))
+
+
+def disclosing_terms(held: DataFrame, held_text: str, holders: DataFrame, spread: DataFrame, vocabulary: int, total: int) -> DataFrame:
     """(holders, term, disclosure) of the terms that give an entity away, from counts over all documents."""
-    spread = stored(docs.select(F.explode(F.array_distinct(_words(text))).alias("term")).groupBy("term")
-                    .agg(F.count("*").alias("with_term")).where("with_term > 1"), "terms")
-    total, vocabulary = docs.count(), spread.count()
     words = held.join(holders.select("_row").distinct(), "_row", "left_semi").select("_row", _words(held_text).alias("words")) \
         .select("_row", *(_fingerprint(i) for i in range(FINGERPRINTS)), F.array_distinct("words").alias("words")) \
         .withColumn("term", F.explode("words")).drop("words")
@@ -158,7 +171,9 @@ def find_private_data(docs: DataFrame, text: str = "text", keep_text: bool = Tru
 
     entities: (start, rank, stop, kind, value), sorted by start, then kind.  terms: all
     places outside entities of words that disclose an entity of the document, as (start,
-    stop, disclosure), sorted.  Positions count characters from 0.  Texts without
+    stop, disclosure), sorted.  Words are judged with the entities, domains and ranges that several
+    documents hold, or because only this document has them, more than once; copies prove nothing.
+    An empty table gives no rows.  Positions count characters from 0.  Texts without
     entities, null and empty ones included, have no terms either.  Repeated rows are
     judged alike.  Columns of these names are replaced; without keep_text the text
     column is left out.
@@ -170,8 +185,16 @@ def find_private_data(docs: DataFrame, text: str = "text", keep_text: bool = Tru
     marked = stored(marked.withColumn("_row", F.monotonically_increasing_id()), "entities")
     held = marked.where(F.size("entities") > 0)
     holders = stored(entity_holders(held), "entity-holders")
-    telling = stored(disclosing_terms(docs, text, held, held_text, holders), "disclosing-terms")
-    sought = holders.join(telling, "holders").groupBy("_row", "term").agg(F.max("disclosure").alias("disclosure"))
+    spread = stored(docs.select(F.explode(F.array_distinct(_words(text))).alias("term")).groupBy("term")
+                    .agg(F.count("*").alias("with_term")).where("with_term > 1"), "terms")
+    total, chars = docs.agg(F.count("*"), F.coalesce(F.sum(F.length(text)), F.lit(0))).first()
+    # few documents hold entities, in few files, yet each takes long: deal them out by row
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt, vocabulary = held.select("_row", held_text).repartition(tasks, "_row"), max(1, spread.count())
+    telling = stored(disclosing_terms(dealt, held_text, holders, spread, vocabulary, total), "disclosing-terms")
+    own = stored(own_terms(dealt, held_text, spread, vocabulary, chars), "own-terms")
+    sought = holders.join(telling, "holders").select("_row", "term", "disclosure").unionByName(own) \
+        .groupBy("_row", "term").agg(F.max("disclosure").alias("disclosure"))
     outside = lambda m: ~F.exists("entities", lambda e: (e["start"] < m["stop"]) & (m["start"] < e["stop"]))
     terms = held.join(sought.select("_row").distinct(), "_row", "left_semi") \
         .select("_row", F.explode(matches(F.col(held_text), WORD)).alias("word")) \
@@ -198,8 +221,9 @@ def sanitised_text(text: str) -> Column:
 
 
 def sanitise(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The documents with private data taken out of their texts; all other columns stay."""
-    return find_private_data(docs, text).withColumn(text, sanitised_text(text)).select(*docs.columns)
+    """The documents with private data taken out of their texts; all other columns stay, whatever their names."""
+    texts, restored = set_aside(docs, text)
+    return restored(find_private_data(texts, text).withColumn(text, sanitised_text(text)))
 
 
 def document_private_data(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -45,8 +45,10 @@ SCRIPTS = {
 OTHER = Band(0.2, 20.0, 1.0, 3.0)
 # A text of n tokens cannot reach log2(n) bits; this share of it is asked for at most.
 OF_POSSIBLE_ENTROPY = 0.75
-# Texts of one language and length from which the usual measures are taken; fewer say too little.
-LEAST_ALIKE = 10
+# What is usual for a language and length counts as much as what is usual for the script and length once it
+# rests on so many texts; that in turn is weighed in the same way against a usual spread of both measures.
+BORROWED = 10
+USUAL_SPREAD = 0.3
 # Standard deviations below the usual, over both measures together, from which a text is junk.
 TOO_FAR = 3.0
 # Words whose pieces a task remembers before it starts afresh.
@@ -115,10 +117,16 @@ def _judge(model: bytes) -> Callable:
     return lambda texts: [row(t) for t in texts]
 
 
-def _below_usual(measure: str) -> Column:
-    """How far a measure lies below its median, in standard deviations estimated from the quartiles."""
-    low, middle, high = (F.col(f"_{measure}")[i] for i in range(3))
-    return (middle - F.col(measure)) / F.greatest((high - low) / 1.349, F.lit(0.01))
+def _usual(measured: DataFrame, near: list[str], wide: list[str], measures: tuple[str, ...]) -> DataFrame:
+    """Median and variance of each measure per group of like texts; small groups borrow from the wider group."""
+    quartiles = [F.percentile_approx(m, [0.25, 0.5, 0.75]).alias(m) for m in measures]
+    groups = measured.groupBy(*near).agg(F.count("*").alias("n"), *quartiles)
+    wider = measured.groupBy(*wide).agg(F.count("*").alias("_n"), *[q.alias(f"_{m}") for q, m in zip(quartiles, measures)])
+    variance = lambda m: F.pow((F.col(m)[2] - F.col(m)[0]) / 1.349, 2)  # of a normal distribution with these quartiles
+    blend = lambda n, own, other: (F.col(n) * own + BORROWED * other) / (F.col(n) + BORROWED)
+    return groups.join(wider, wide).select(
+        *near, *[blend("n", F.col(m)[1], F.col(f"_{m}")[1]).alias(f"_{m}_middle") for m in measures],
+        *[blend("n", variance(m), blend("_n", variance(f"_{m}"), F.lit(USUAL_SPREAD ** 2))).alias(f"_{m}_variance") for m in measures])
 
 
 def judge_quality(docs: DataFrame, text: str = "text", tokenizer: str | None = None, language: str = "lang",
@@ -130,7 +138,8 @@ def judge_quality(docs: DataFrame, text: str = "text", tokenizer: str | None = N
     half of them in repeated three-word windows; script, chars_per_token, byte_share and
     token_entropy under the tokenizer; kept: none of the rules objects.  Characters per
     token and entropy are judged together against all texts of the same language, script
-    and length; without a language column, of the same script and length.  A text that is
+    and length, and the fewer these are, the more against the same script and length in
+    all languages; without a language column, only the latter.  A text that is
     null, empty or blank has no words, null token measures and is not kept.  Existing
     columns of these names are replaced; without keep_text the text column is left out.
     """
@@ -145,10 +154,9 @@ def judge_quality(docs: DataFrame, text: str = "text", tokenizer: str | None = N
              "_length": F.coalesce(F.round(F.log2(F.col("word_chars") / F.col("chars_per_token"))), F.lit(-1.0))}
     measured = measured.withColumns(alike)
     measures = ("chars_per_token", "token_entropy")
-    usual = measured.where("not base_failed").groupBy(*alike).agg(
-        F.count("*").alias("_n"), *(F.percentile_approx(m, [0.25, 0.5, 0.75]).alias(f"_{m}") for m in measures))
-    usual = stored(usual.where(F.col("_n") >= LEAST_ALIKE), "usual-measures")
-    far = sum(map(_below_usual, measures)) / len(measures) ** 0.5 > TOO_FAR
+    usual = stored(_usual(measured.where("not base_failed"), list(alike), ["_script", "_length"], measures), "usual-measures")
+    below = sum((F.col(f"_{m}_middle") - F.col(m)) / F.sqrt(f"_{m}_variance") for m in measures)
+    far = below / len(measures) ** 0.5 > TOO_FAR
     return measured.join(usual, list(alike), "left").withColumn("kept", F.col("kept") & ~F.coalesce(far, F.lit(False))).select(*names)
 
 

@@ -56,6 +56,18 @@ def with_text_columns(frame: DataFrame, text: str, make: Callable[[], Callable[[
     return kept.mapInArrow(partial(_append, text=text, make=make, names=new.names, schema=arrow), schema)
 
 
+def set_aside(frame: DataFrame, *needed: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """The needed columns, with all others packed into one, and a function that unpacks them again.
+
+    Operators in between can add columns of any name; unpacking drops these and gives back the
+    columns of `frame` in their order.
+    """
+    others = [c for c in frame.columns if c not in needed]
+    packed = F.struct(F.lit(True).alias("_"), *[F.col(f"`{c}`").alias(f"_{i}") for i, c in enumerate(others)]).alias("_others")
+    columns = [F.col(f"_others._{others.index(c)}").alias(c) if c in others else F.col(f"`{c}`") for c in frame.columns]
+    return frame.select(*[F.col(f"`{c}`") for c in needed], packed), lambda made: made.select(*columns)
+
+
 def _count_presence(batches: Iterator[pa.RecordBatch], vocabulary: frozenset[bytes]) -> Iterator[pa.RecordBatch]:
     found: dict[bytes, int] = {}
     n = 0
