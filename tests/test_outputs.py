@@ -5,10 +5,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tideline.jobs import logins, orders, outputs, sensor_misc, sensor_patterns, shop, streams, telemetry
+from tideline.jobs import ads, logins, orders, outputs, sensor_misc, sensor_patterns, shop, streams, telemetry
 from tideline.session import fresh_dir
 from tideline.sources.kv import read_entries
-from tideline.sources.sinks import read_topic
+from tideline.sources.sinks import read_newest, read_topic
 from tideline.sources.tables import read_table
 
 from .compare import assert_same, rows_of_duck, rows_of_spark
@@ -43,6 +43,20 @@ def test_blacklist_side_output(spark, sf001):
     assert counts.groupBy("user_id", "ad_id", "day").agg(F.max("clicks").alias("m")).where("m > 20").count() == 0
 
 
+def test_click_counts_continue_across_restarts(spark, odd):
+    """The log arrives in three parts, the job is started again for each, and nothing is counted twice or afresh."""
+    log, counts, black, ck = (fresh_dir(spark, n) for n in ("clicks", "counts", "blacklist", "clicks-checkpoint"))
+    clicks = read_table(spark, odd, "ad_clicks").where("seq is not null")
+    first, second = clicks.approxQuantile("seq", [0.3, 0.6], 0)
+    for part in (F.col("seq") <= first, (F.col("seq") > first) & (F.col("seq") <= second), F.col("seq") > second):
+        clicks.where(part).coalesce(1).write.mode("append").parquet(log)
+        for _ in range(2):
+            outputs.count_clicks_stream(spark.readStream.schema(clicks.schema).parquet(log), counts, black, ck, limit=3)
+    got = read_newest(spark, counts, ["day", "seq"]).select("user_id", "ad_id", "day", "seq", "clicks", "alert")
+    assert_same(rows_of_spark(got), rows_of_spark(ads.click_counts(clicks, 3)))
+    assert_same(rows_of_spark(read_newest(spark, black, ["seq"])), rows_of_spark(ads.blacklist(got)))
+
+
 def test_routes_are_separate_outputs(spark, odd):
     out = fresh_dir(spark, "routes")
     outputs.route_outputs(spark, odd, out)

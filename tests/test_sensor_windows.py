@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tideline.jobs import sensor_windows as J
 from tideline.session import ROWS_PER_BUCKET_CONF
@@ -40,3 +41,17 @@ def test_matches_sql(spark, job, sql, which):
     finally:
         spark.conf.unset(ROWS_PER_BUCKET_CONF)
     assert_same(got, rows_of_duck(duck(tables), sql))
+
+
+def test_callers_function_sees_whole_windows(spark, sf001):
+    """A window's largest rise from one reading to the next, its length and its first reading."""
+    def rises(rows, start, end):
+        steps = F.zip_with(F.slice(rows, 2, F.size(rows)), rows, lambda later, r: later["vc"] - r["vc"])
+        return {"rise": F.array_max(steps), "seconds": F.unix_seconds(end) - F.unix_seconds(start), "first": rows[0]["seq"]}
+
+    got = rows_of_spark(J.window_process(spark, sf001, 20000, rises))
+    assert_same(got, rows_of_duck(duck(sf001), """
+        WITH r AS (SELECT *, epoch_us(ingest_ts) // 20000000 AS w FROM sensor_readings),
+        d AS (SELECT *, vc - lag(vc) OVER (PARTITION BY id, w ORDER BY seq) AS rise FROM r)
+        SELECT id, make_timestamp(w * 20000000) AS window_start, make_timestamp((w + 1) * 20000000) AS window_end,
+               max(rise) AS rise, 20 AS seconds, min(seq) AS first FROM d GROUP BY id, w"""))

@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.jobs import ads, sensor_misc, sensor_patterns, shop, telemetry
+from tideline.plans.ordered import join_on
 from tideline.session import fresh_dir
 from tideline.sources.kv import ClientFactory, read_entries, write_entries
-from tideline.sources.sinks import append_version, read_latest
+from tideline.sources.sinks import append_batch, append_version, read_latest, read_newest
 from tideline.sources.tables import read_stream
 
 
@@ -68,12 +69,43 @@ def read_ingested(spark: SparkSession, path: str) -> DataFrame:
     return read_latest(spark, path, ["batch_id"])
 
 
-def ad_click_blacklist_outputs(spark: SparkSession, tables_dir: str, counts_path: str | None = None,
-                               blacklist_path: str | None = None, limit: int = 100) -> DataFrame:
-    """Click counts and the separate blacklist output (one row per user, ad and day at the limit); the counts."""
-    counts = save(ads.ad_click_blacklist(spark, tables_dir, limit), counts_path, "click-counts")
-    save(ads.blacklist(counts), blacklist_path, "blacklist")
-    return counts
+def count_clicks_stream(stream: DataFrame, counts_path: str, blacklist_path: str, checkpoint: str, limit: int = 100) -> None:
+    """Number the clicks of each user, ad and local day up to ``limit``; the click that reaches it is blacklisted.
+
+    A micro-batch goes on from the highest numbers stored by earlier ones, so counts continue when the
+    stream is started again with the same folders.  Only the days that a batch touches are read.
+    """
+    spark = stream.sparkSession
+    stored = "user_id long, ad_id long, seq long, clicks long, alert boolean, day string, _batch long, _attempt string, _day string"
+    append_batch(spark.createDataFrame([], "seq long, _day string"), counts_path, -1, ["_day"])  # makes the folder
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        new = ads.click_counts(batch, limit).persist()
+        days = [r.day for r in new.select("day").distinct().collect()]
+        earlier = spark.read.schema(stored).parquet(counts_path).where(F.col("_day").isin(days) & (F.col("_batch") < batch_id)) \
+            .groupBy("user_id", "ad_id", "day").agg(F.max("clicks").alias("_so_far"))
+        number = F.col("clicks") + F.coalesce("_so_far", F.lit(0))
+        counted = join_on(new, earlier, ["user_id", "ad_id", "day"], "left").withColumn("clicks", number) \
+            .where(F.col("clicks") <= limit).withColumn("alert", F.col("clicks") == limit).drop("_so_far")
+        append_batch(counted.withColumn("_day", F.col("day")), counts_path, batch_id, ["_day"])
+        append_batch(ads.blacklist(counted), blacklist_path, batch_id)
+        new.unpersist()
+
+    q = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    q.awaitTermination()
+
+
+def ad_click_blacklist_outputs(spark: SparkSession, tables_dir: str, counts_path: str | None = None, blacklist_path: str | None = None,
+                               limit: int = 100, checkpoint: str | None = None) -> DataFrame:
+    """The click log streamed into click counts and a separate blacklist; the counts.
+
+    With the folders of an earlier run, only clicks that are new since then are read and counted on.
+    """
+    counts_path, blacklist_path = counts_path or fresh_dir(spark, "click-counts"), blacklist_path or fresh_dir(spark, "blacklist")
+    count_clicks_stream(read_stream(spark, tables_dir, "ad_clicks"), counts_path, blacklist_path,
+                        checkpoint or fresh_dir(spark, "click-counts-checkpoint"), limit)
+    return read_newest(spark, counts_path, ["day", "seq"]).select("user_id", "ad_id", "day", "seq", "clicks", "alert")
 
 
 def route_outputs(spark: SparkSession, tables_dir: str, out_path: str | None = None,

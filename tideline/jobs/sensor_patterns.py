@@ -31,10 +31,11 @@ def sensor_events(spark: SparkSession, tables_dir: str, **extra: Column) -> P.Ev
     return P.Events(readings(spark, tables_dir), ["id"], "ts", "seq", **{**stages(), **extra})
 
 
-def pattern_conditions(spark: SparkSession, tables_dir: str, hot_id: str = "ws_hot_01") -> DataFrame:
-    """Single-row pattern ``(vc > 50 and id = hot_id) or (20 <= vc <= 30)``."""
+def pattern_conditions(spark: SparkSession, tables_dir: str, condition: Column | None = None) -> DataFrame:
+    """Readings that meet one combined condition; by default ``(vc > 50 and id = 'ws_hot_01') or (20 <= vc <= 30)``."""
     vc = F.col("vc")
-    ev = sensor_events(spark, tables_dir, M=((vc > 50) & (F.col("id") == hot_id)) | vc.between(20, 30))
+    default = ((vc > HIGH) & (F.col("id") == "ws_hot_01")) | vc.between(20, 30)
+    ev = sensor_events(spark, tables_dir, M=default if condition is None else condition)
     return P.single(ev, "M").select("seq", "id", "ts", "vc")
 
 
@@ -110,10 +111,10 @@ WHERE NOT EXISTS (SELECT 1 FROM o z WHERE z.id = fc.id AND z.b AND z.rn > fc.a_r
 """
 
 
-def pattern_times(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Two high readings in succession; other readings may lie between."""
-    out = P.successive(sensor_events(spark, tables_dir), "A", consecutive=False)
-    return out.select("id", F.col("seq").alias("a1_seq"), F.col("n_seq").alias("a2_seq"))
+def pattern_times(spark: SparkSession, tables_dir: str, count: int = 2) -> DataFrame:
+    """``count`` high readings in succession; other readings may lie between.  Columns a1_seq, a2_seq, ..."""
+    out = P.successive(sensor_events(spark, tables_dir), "A", count)
+    return out.select("id", *[F.col("seq_all")[i].alias(f"a{i + 1}_seq") for i in range(count)])
 
 
 PATTERN_TIMES_SQL = """
@@ -141,7 +142,7 @@ SELECT id, list(seq ORDER BY yrn) AS seqs, len::INTEGER AS n FROM s GROUP BY id,
 
 def pattern_consecutive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two high readings adjacent in the sensor's event-time order."""
-    out = P.successive(sensor_events(spark, tables_dir), "A", consecutive=True)
+    out = P.adjacent_pairs(sensor_events(spark, tables_dir), "A")
     return out.select("id", F.col("seq").alias("a1_seq"), F.col("n_seq").alias("a2_seq"))
 
 
@@ -207,11 +208,11 @@ SELECT y.id, x.seq, y.seq FROM o x JOIN o y ON x.id = y.id AND y.rn = x.rn + 1 W
 """
 
 
-def pattern_group(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A high-then-low pair repeated twice in succession."""
-    out = P.group_twice(sensor_events(spark, tables_dir), "A", "B")
-    return out.select("id", F.col("seq").alias("a1_seq"), F.col("b_s").alias("b1_seq"),
-                      F.col("n2_seq").alias("a2_seq"), F.col("n2_b_s").alias("b2_seq"))
+def pattern_group(spark: SparkSession, tables_dir: str, repeats: int = 2) -> DataFrame:
+    """A high-then-low pair repeated in succession.  Columns a1_seq, b1_seq, a2_seq, b2_seq, ..."""
+    out = P.group_times(sensor_events(spark, tables_dir), "A", "B", repeats)
+    return out.select("id", *[F.col(c)[i].alias(f"{stage}{i + 1}_seq") for i in range(repeats)
+                              for stage, c in (("a", "seq_all"), ("b", "b_s_all"))])
 
 
 PATTERN_GROUP_SQL = _ORDERED + """,

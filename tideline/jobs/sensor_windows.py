@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tideline.functions.time import floor_to, instant_to_ms
@@ -102,19 +104,25 @@ FROM r GROUP BY ALL
 """
 
 
-def window_process(spark: SparkSession, tables_dir: str, size_ms: int = 10000) -> DataFrame:
-    """Per sensor and ten-second arrival window, all levels of the window in seq order.
+def levels_in_order(rows: Column, start: Column, end: Column) -> dict[str, Column]:
+    """How many readings a window has, and their levels in order, nulls and repeats kept."""
+    return {"cnt": F.size(rows).cast("long"), "levels": F.transform(rows, lambda r: r["vc"])}
+
+
+def window_process(spark: SparkSession, tables_dir: str, size_ms: int = 10000,
+                   function: Callable[[Column, Column, Column], dict[str, Column]] = levels_in_order) -> DataFrame:
+    """Per sensor and ten-second arrival window, what ``function`` makes of all its readings at once.
 
-    The window's rows are gathered as one sorted array (nulls and repeats
-    kept), which any array function can then consume at once.
+    It gets the window's rows as an array of (seq, vc, ts) in seq order, and the window's start and
+    end, and returns named columns.  They can be built from array functions or call a UDF.
     """
     r = _arrival_ms(readings(spark, tables_dir))
-    ws = floor_to("_pt", size_ms)
-    out = r.groupBy("id", ws.alias("_ws")).agg(F.array_sort(F.collect_list(F.struct("seq", "vc"))).alias("_rows"))
-    return out.select("id", F.timestamp_millis("_ws").alias("window_start"),
-                      F.timestamp_millis(F.col("_ws") + size_ms).alias("window_end"),
-                      F.size("_rows").cast("long").alias("cnt"),
-                      F.transform("_rows", lambda x: x["vc"]).alias("levels"))
+    out = r.groupBy("id", floor_to("_pt", size_ms).alias("_ws")).agg(
+        F.array_sort(F.collect_list(F.struct("seq", "vc", "ts"))).alias("_rows"))
+    bounds = out.select("id", F.timestamp_millis("_ws").alias("window_start"),
+                        F.timestamp_millis(F.col("_ws") + size_ms).alias("window_end"), "_rows")
+    made = function(F.col("_rows"), F.col("window_start"), F.col("window_end"))
+    return bounds.select("id", "window_start", "window_end", *[c.alias(name) for name, c in made.items()])
 
 
 WINDOW_PROCESS_SQL = """

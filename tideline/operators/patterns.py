@@ -127,12 +127,25 @@ def combinations(ev: Events, a: str, within: int) -> DataFrame:
     return _a_pairs(ev, a, within)
 
 
-def successive(ev: Events, a: str, consecutive: bool) -> DataFrame:
-    """A row paired with the next A row: adjacent in all rows (``consecutive``) or among A rows only."""
-    if consecutive:
-        pairs = ev.next_to(1, [f"_{a}", ev.tiebreak], "n_", how="inner")
-        return pairs.where(F.col(f"_{a}") & F.col(f"n__{a}"))
-    return ev.next_to(1, [ev.tiebreak], "n_", how="inner", df=ev.df.where(F.col(f"_{a}")))
+def in_succession(ev: Events, df: DataFrame, cols: Sequence[str], n: int) -> DataFrame:
+    """Each row of ``df`` that has ``n - 1`` rows of its key after it, with ``cols`` of all ``n`` as arrays."""
+    chained = df.withColumns({f"{c}_all": F.array(c) for c in cols})
+    for _ in range(n - 1):
+        after = ev.next_to(1, [f"{c}_all" for c in cols], "n_", how="inner", df=chained)
+        chained = after.withColumns({f"{c}_all": F.concat(F.array(c), f"n_{c}_all") for c in cols}) \
+            .drop(*[f"n_{c}_all" for c in cols])
+    return chained
+
+
+def successive(ev: Events, a: str, n: int = 2) -> DataFrame:
+    """Every A row with the ``n - 1`` A rows after it, whatever lies between; ``<tiebreak>_all`` lists them."""
+    return in_succession(ev, ev.df.where(F.col(f"_{a}")), [ev.tiebreak], n)
+
+
+def adjacent_pairs(ev: Events, a: str) -> DataFrame:
+    """An A row whose very next row is an A row too."""
+    pairs = ev.next_to(1, [f"_{a}", ev.tiebreak], "n_", how="inner")
+    return pairs.where(F.col(f"_{a}") & F.col(f"n__{a}"))
 
 
 def runs_until(ev: Events, a: str, stop: str, within: int, at_least: int = 2) -> DataFrame:
@@ -198,10 +211,10 @@ def optional_then(ev: Events, a: str, b: str) -> DataFrame:
     return alone.unionByName(with_a)
 
 
-def group_twice(ev: Events, a: str, b: str) -> DataFrame:
-    """(A next B) followed later by another (A next B): each group with the next group."""
+def group_times(ev: Events, a: str, b: str, n: int = 2) -> DataFrame:
+    """(A next B) ``n`` times, other rows allowed between the groups: each group with the ``n - 1`` after it."""
     groups = next_is(ev, a, b).select(*ev.keys, ev.t, ev.tiebreak, F.col(f"n_{ev.tiebreak}").alias("b_s"))
-    return ev.next_to(1, [ev.tiebreak, "b_s"], "n2_", how="inner", df=groups)
+    return in_succession(ev, groups, [ev.tiebreak, "b_s"], n)
 
 
 def next_within(ev: Events, a: str, b: str, within: int) -> DataFrame:
