@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tideline.jobs import ads, logins, orders, outputs, sensor_misc, sensor_patterns, shop, streams, telemetry
 from tideline.session import fresh_dir
 from tideline.sources.kv import read_entries
-from tideline.sources.sinks import read_newest, read_topic
+from tideline.sources.sinks import latest_rows, read_newest, read_topic
 from tideline.sources.tables import read_table
 
 from .compare import assert_same, rows_of_duck, rows_of_spark
@@ -125,3 +125,11 @@ def test_late_sign_in_withdraws_an_alert_across_restarts(spark):
     assert arrive((1, None, "fail", 59, 1), (1, None, "fail", 60, 5), (2, None, "fail", 60, 6)) == [(1, 1, 5, 59, 60)]
     assert arrive((1, None, "fail", 61, 7), (2, None, "fail", 62, 8)) == [(1, 1, 5, 59, 60), (1, 5, 7, 60, 61)]
     assert arrive((1, None, "success", 59, 9)) == [(1, 5, 7, 60, 61)]
+
+
+def test_latest_rows_whatever_the_order_of_loads(spark):
+    old, new = [("a", 1, "x"), ("b", 5, None)], [("a", 3, "y"), ("a", 2, "z"), (None, 1, "n")]
+    frame = lambda rows: spark.createDataFrame(rows, "id string, ts long, value string")
+    loads = [latest_rows(frame(rows), ["id"], ["ts"]) for rows in (new, old, old)]
+    stored = loads[0].union(loads[1]).union(loads[2])
+    assert set(map(tuple, latest_rows(stored, ["id"], ["ts"]).collect())) == {("a", 3, "y"), ("b", 5, None), (None, 1, "n")}

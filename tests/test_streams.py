@@ -99,12 +99,15 @@ def test_stored_level_alerts_equal_live_ones(spark, rows_per_batch):
     assert_same(rows_of_spark(stored), live)
 
 
-def test_running_history_stream_matches_batch(spark, sf001):
-    out, ck = fresh_dir(spark, "history"), fresh_dir(spark, "history-checkpoint")
-    streams.running_history_stream(read_stream(spark, sf001, "sensor_readings"), out, ck)
-    streams.running_history_stream(read_stream(spark, sf001, "sensor_readings"), out, ck)   # restart: no repeats
-    got = rows_of_spark(spark.read.parquet(out).select("seq", "id", "position", "ts", "vc"))
-    assert_same(got, rows_of_spark(streams.running_history(spark, sf001)))
+def test_running_history_goes_on_after_restarts(spark, odd):
+    log, history, sizes, ck = (fresh_dir(spark, n) for n in ("readings", "history", "sizes", "history-checkpoint"))
+    readings = read_table(spark, odd, "sensor_readings")
+    middle, = readings.approxQuantile("seq", [0.5], 0)
+    for part in (F.col("seq") <= middle, F.col("seq") > middle):
+        readings.where(part).coalesce(1).write.mode("append").parquet(log)
+        for _ in range(2):
+            streams.running_history_stream(spark.readStream.schema(readings.schema).parquet(log), history, sizes, ck)
+    assert_same(rows_of_spark(streams.read_history(spark, history)), rows_of_duck(duck(odd), streams.RUNNING_HISTORY_SQL))
 
 
 def test_hot_items_stream_equals_batch(spark, sf001):

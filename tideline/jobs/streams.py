@@ -15,13 +15,14 @@ from tideline.jobs.shop import hourly_page_view_counts, page_view_rows, top_n_pe
 from tideline.jobs.telemetry import replay_upsert_log, upsert_records
 from tideline.operators.lateness import with_watermark_at_arrival
 from tideline.operators.sequence import ordinal
+from tideline.plans.ordered import join_on
 from tideline.session import fresh_dir, rows_per_bucket
 from tideline.sources.replay import replay, write_history
 from tideline.sources.sinks import (append_batch, append_version, json_records, publish, read_csv_folder, read_latest,
-                                    read_newest, read_topic, write_csv_folder)
+                                    read_below, read_newest, read_topic, write_csv_folder)
 from tideline.sources.tables import read_stream, read_table
 from tideline.streaming.operators import divert_late_rows_stream, use_rocksdb_state
-from tideline.streaming.processors import HISTORY_SCHEMA, LEVEL_ALERT_SCHEMA, HistoryProcessor, LevelAlertProcessor
+from tideline.streaming.processors import LEVEL_ALERT_SCHEMA, LevelAlertProcessor
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -299,20 +300,38 @@ def keyed_process_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored_level_alerts(read_table(spark, tables_dir, "sensor_readings"))
 
 
-def running_history_stream(stream: DataFrame, out_path: str, checkpoint: str) -> None:
-    """Maintain each sensor's full reading history in list state (restartable)."""
-    hist = stream.select("id", "ts", "seq", "vc").groupBy("id").transformWithStateInPandas(
-        HistoryProcessor(), HISTORY_SCHEMA, "append", "None")
-    with use_rocksdb_state(stream.sparkSession):
-        _run(hist.writeStream.format("parquet").option("path", out_path), checkpoint)
+def running_history_stream(stream: DataFrame, history_path: str, sizes_path: str, checkpoint: str) -> None:
+    """Store every reading with its position in its sensor's history, in order of arrival.
+
+    What a sensor has reported after its reading ``k`` are its rows with position <= ``k``.  The length
+    of each history is stored with every micro-batch, and the next one goes on from there, also after a restart.
+    """
+    spark = stream.sparkSession
+    append_batch(spark.createDataFrame([], "id string, n long"), sizes_path, -1)  # makes the folder
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        earlier = read_below(batch.sparkSession, sizes_path, batch_id).groupBy("id").agg(F.max("n").alias("_so_far"))
+        new = ordinal(batch.select("seq", "id", "ts", "vc"), ["id"], ["seq"], "position")
+        placed = join_on(new, earlier, ["id"], "left").withColumn(
+            "position", F.col("position") + F.coalesce("_so_far", F.lit(0))).drop("_so_far").persist()
+        append_batch(placed, history_path, batch_id)
+        append_batch(placed.groupBy("id").agg(F.max("position").alias("n")), sizes_path, batch_id)
+        placed.unpersist()
+
+    _run(stream.writeStream.foreachBatch(write), checkpoint)
+
+
+def read_history(spark: SparkSession, history_path: str) -> DataFrame:
+    return read_newest(spark, history_path, ["id", "seq"]).select("seq", "id", "position", "ts", "vc")
 
 
 def running_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each reading with its position in its sensor's history by arrival.
+    """Each reading with its position in its sensor's history, kept by a restartable stream."""
+    history, sizes, ck = (fresh_dir(spark, f"history-{n}") for n in ("readings", "sizes", "checkpoint"))
+    running_history_stream(read_stream(spark, tables_dir, "sensor_readings"), history, sizes, ck)
+    return read_history(spark, history)
 
-    The history a sensor has reported after reading ``k`` is its rows with
-    position <= ``k``: a linear-size form of "everything so far" that the
-    streaming form keeps in list state across restarts.
-    """
-    r = read_table(spark, tables_dir, "sensor_readings").select("seq", "id", "ts", "vc")
-    return ordinal(r, ["id"], ["seq"], "position").select("seq", "id", "position", "ts", "vc")
+
+RUNNING_HISTORY_SQL = """
+SELECT seq, id, row_number() OVER (PARTITION BY id ORDER BY seq) AS position, ts, vc FROM sensor_readings
+"""

@@ -107,22 +107,29 @@ def read_topic(spark, target: str) -> DataFrame:
     return t.join(newest, ["batch_id", "_version"]).drop("_version")
 
 
+def latest_rows(df: DataFrame, key_cols: Sequence[str], order_cols: Sequence[str]) -> DataFrame:
+    """One row per key: the one highest in ``order_cols``, then in the other columns."""
+    others = [c for c in df.columns if c not in key_cols and c not in order_cols]
+    return df.groupBy(*key_cols).agg(F.max(F.struct(*order_cols, *others)).alias("_r")) \
+        .select(*[F.col(c) if c in key_cols else F.col(f"_r.{c}") for c in df.columns])
+
+
 def write_jdbc_latest(df: DataFrame, url: str, table: str, key_cols: Sequence[str], order_cols: Sequence[str],
                       properties: dict[str, str] | None = None, batch_size: int = 200) -> None:
-    """Load rows into a database table keeping one row per key: the one highest in ``order_cols``.
+    """Load the latest row of each key into a database table, in batches.
 
-    Rows are reduced to one per key in Spark first, then appended in batches
-    with a ``load_id``; a retried load repeats identical rows under the same
-    id, so readers take one row per key from the newest load.
+    Loads only append.  :func:`read_jdbc_latest` takes the latest row of each key by ``order_cols``, so it
+    doesn't matter whether a load was retried, or older rows were loaded after newer ones.
     """
-    latest = df.groupBy(*key_cols).agg(F.max(F.struct(*order_cols, *[c for c in df.columns
-                                                                      if c not in key_cols and c not in order_cols]))
-                                       .alias("_r"))
-    flat = latest.select(*key_cols, "_r.*").withColumn("load_id", F.lit(time.time_ns()).cast("long"))
-    (flat.write.mode("append").option("batchsize", batch_size)
+    (latest_rows(df, key_cols, order_cols).write.mode("append").option("batchsize", batch_size)
          .jdbc(url, table, properties=properties or {}))
 
 
+def read_jdbc_latest(spark, url: str, table: str, key_cols: Sequence[str], order_cols: Sequence[str],
+                     properties: dict[str, str] | None = None) -> DataFrame:
+    return latest_rows(spark.read.jdbc(url, table, properties=properties or {}), key_cols, order_cols)
+
+
 def append_batch(df: DataFrame, path: str, batch_id: int, partition_cols: Sequence[str] = ()) -> None:
     """Append a micro-batch to a table folder whose keys are read from the newest batch that has them.
 
@@ -133,6 +140,11 @@ def append_batch(df: DataFrame, path: str, batch_id: int, partition_cols: Sequen
     marked.write.mode("append").partitionBy(*partition_cols).parquet(path)
 
 
+def read_below(spark, path: str, batch_id: int) -> DataFrame:
+    """What earlier batches stored; rows of a batch that was retried can be there more than once."""
+    return spark.read.parquet(path).where(F.col("_batch") < batch_id).drop("_batch", "_attempt")
+
+
 def read_newest(spark, path: str, key_cols: Sequence[str], among: Column | None = None) -> DataFrame:
     """The rows that each key had in the newest batch holding it; ``among`` limits the keys."""
     t = spark.read.parquet(path)
