@@ -10,6 +10,7 @@ from tideline.functions.time import seconds_to_ms
 from tideline.operators.sequence import rolling
 from tideline.operators.windows import slide, tumble
 from tideline.plans.ordered import join_on
+from tideline.session import rows_per_bucket
 from tideline.sources.tables import read_table
 
 HOUR_MS = 3600 * 1000
@@ -210,16 +211,26 @@ FROM v LEFT JOIN c USING (user_id, item_id) LEFT JOIN o USING (user_id, item_id)
 """
 
 
-def bought_together(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
+def bought_together(spark: SparkSession, tables_dir: str, n: int = 3, part: int = 500) -> DataFrame:
     """Per item, the ``n`` other items that most users bought with it on the same UTC+8 day.
 
     A basket is the set of items of one user and day.  Each pair is formed once, smaller item
-    first, and counted before it is turned round, so pairs never travel one by one.
+    first, and counted before it is turned round, so pairs never travel one by one.  A large basket
+    is cut into parts of about ``part`` items, and every two parts meet in a place of their own.
     """
-    day = F.floor((F.col("ts") + 8 * 3600) / F.lit(86400)).alias("day")
-    one = behaviors(spark, tables_dir).where(F.col("behavior") == "buy").select("user_id", day, "item_id").distinct()
-    other = one.withColumnRenamed("item_id", "other_item_id")
-    pairs = one.join(other, ["user_id", "day"]).where("item_id < other_item_id") \
+    day, basket = F.floor((F.col("ts") + 8 * 3600) / F.lit(86400)).alias("day"), ["user_id", "day"]
+    items = behaviors(spark, tables_dir).where(F.col("behavior") == "buy").select("user_id", day, "item_id").distinct()
+    sizes = items.groupBy(*basket).agg(F.count(F.lit(1)).alias("n"))
+    # as many tasks as the pairs need, which the size of the baskets does not tell
+    tasks = max(spark.sparkContext.defaultParallelism, int((sizes.agg(F.sum(F.col("n") * F.col("n") / 2)).first()[0] or 0) // rows_per_bucket(spark)))
+    large = sizes.where(F.col("n") > part).select(*basket, F.ceil(F.col("n") / part).alias("parts"))
+    cut = items.join(large, basket, "left").withColumn("parts", F.coalesce("parts", F.lit(1))) \
+        .withColumn("part", F.pmod(F.xxhash64("item_id"), "parts"))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+    one = cut.select(*basket, "item_id", F.col("part").alias("a"), every.alias("b"))
+    other = cut.select(*basket, F.col("item_id").alias("other_item_id"), every.alias("a"), F.col("part").alias("b"))
+    place = [*basket, "a", "b"]
+    pairs = one.repartition(tasks, *place).join(other.repartition(tasks, *place), place).where("item_id < other_item_id") \
         .groupBy("item_id", "other_item_id").agg(F.count(F.lit(1)).alias("baskets"))
     sides = F.array(F.struct("item_id", "other_item_id"),
                     F.struct(F.col("other_item_id").alias("item_id"), F.col("item_id").alias("other_item_id")))
