@@ -38,3 +38,12 @@ def shop_log(spark, tmp_path):
 def test_large_baskets_are_cut_into_parts(spark, small_tasks, shop_log):
     tables, con = shop_log
     assert_same(rows_of_spark(shop.bought_together(spark, tables, part=7)), rows_of_duck(con, shop.BOUGHT_TOGETHER_SQL))
+
+
+def test_windows_are_put_together_where_their_slots_are(spark, small_tasks, shop_log, monkeypatch):
+    monkeypatch.setattr("tideline.operators.windows.STRETCH", 5)
+    tables, con = shop_log
+    assert_same(rows_of_spark(shop.hot_items(spark, tables)), rows_of_duck(con, shop.HOT_ITEMS_SQL))
+    sliding = slide(shop.behaviors(spark, tables), ["item_id"], F.col("ts") * 1000, 3_600_000, 300_000, [("n", "count", F.lit(1))])
+    plan = sliding._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate") < plan.index("Exchange")  # the copies made for the windows are not shuffled

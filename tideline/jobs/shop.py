@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tideline.functions.scalars import seeded_unit_random
-from tideline.functions.time import seconds_to_ms
+from tideline.functions.time import floor_to, seconds_to_ms
 from tideline.operators.sequence import rolling
 from tideline.operators.windows import slide, tumble
 from tideline.plans.ordered import join_on
@@ -116,8 +116,28 @@ def top_n_per_window(counts: DataFrame, n: int = 3) -> DataFrame:
 
 
 def hot_items(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
-    """Every five minutes, the three most viewed items of the past hour."""
-    return top_n_per_window(item_window_counts(behaviors(spark, tables_dir)), n)
+    """Every five minutes, the three most viewed items of the past hour.
+
+    Items that cannot be among a window's top ``n`` are left out before the rest is sorted.
+    """
+    rows = behaviors(spark, tables_dir)
+    counts = item_window_counts(rows).join(F.broadcast(sure_counts(rows, n)), "window_start", "left")
+    return top_n_per_window(counts.where("sure is null or item_count >= sure").drop("sure"), n)
+
+
+def sure_counts(df: DataFrame, n: int, size_s: int = 3600, slide_s: int = 300) -> DataFrame:
+    """Per sliding window, a number of views that at least ``n`` of its items reach.
+
+    It is the highest number that ``n`` items reach within a single slot of the window: one row
+    per window, from the numbers of items with equal counts.
+    """
+    slots = page_view_rows(df).groupBy("item_id", floor_to(seconds_to_ms("ts"), slide_s * 1000).alias("slot")).agg(F.count(F.lit(1)).alias("views"))
+    alike = slots.groupBy("slot", "views").agg(F.count(F.lit(1)).alias("items"))
+    reached = F.sum("items").over(Window.partitionBy("slot").orderBy(F.desc("views")))
+    sure = alike.withColumn("reached", reached).where(F.col("reached") >= n).groupBy("slot").agg(F.max("views").alias("sure"))
+    starts = F.sequence(F.col("slot") - (size_s - slide_s) * 1000, F.col("slot"), F.lit(slide_s * 1000).cast("long"))
+    return sure.select(F.explode(starts).alias("start"), "sure").groupBy("start").agg(F.max("sure").alias("sure")) \
+        .select(F.timestamp_millis("start").alias("window_start"), "sure")
 
 
 HOT_ITEMS_SQL = """

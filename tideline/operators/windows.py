@@ -15,11 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.functions.time import floor_to
-from tideline.plans.ordered import choose_width, running, with_bucket
+from tideline.plans.ordered import bucket_of, choose_width, running, with_bucket
+from tideline.session import rows_per_bucket
 
 # (output name, kind, expression); kinds: count, sum, min, max
 AggSpec = tuple[str, str, Column]
 
+# Sliding windows of a key that are put together in one place.
+STRETCH = 256
+
 
 def _partial(kind: str, e: Column) -> Column:
     return {"count": F.count, "sum": F.sum, "min": F.min, "max": F.max}[kind](e)
@@ -55,8 +59,17 @@ def slide(df: DataFrame, keys: Sequence[str], t_ms: Column, size_ms: int, slide_
     lo = F.col("_slot") + F.lit(g - size_ms)
     first = lo + F.pmod(-lo, F.lit(slide_ms))
     last = floor_to(F.col("_slot"), slide_ms)
-    expanded = slots.withColumn("_ws", F.explode(F.sequence(first, last, F.lit(slide_ms).cast("long"))))
-    out = expanded.groupBy(*keys, "_ws").agg(*[_merge(k, F.col(n)).alias(n) for n, k, _ in aggs])
+    # Windows are put together by key and stretch of time.  A slot travels once, or twice where its windows lie
+    # in two stretches, and is copied into them only there; a busy key is still many stretches.
+    stretch_ms = slide_ms * STRETCH
+    begin = F.col("_stretch") * F.lit(stretch_ms)
+    steps = F.sequence(bucket_of(first, stretch_ms), bucket_of(last, stretch_ms))
+    # as many tasks as the windows need, which the size of the slots does not tell
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, df.count() * -(-size_ms // slide_ms) // rows_per_bucket(df.sparkSession))
+    dealt = slots.withColumn("_stretch", F.explode(steps)).repartition(tasks, *keys, "_stretch")
+    expanded = dealt.withColumn("_ws", F.explode(F.sequence(
+        F.greatest(first, begin), F.least(last, begin + F.lit(stretch_ms - slide_ms)), F.lit(slide_ms).cast("long"))))
+    out = expanded.groupBy(*keys, "_stretch", "_ws").agg(*[_merge(k, F.col(n)).alias(n) for n, k, _ in aggs]).drop("_stretch")
     return _bounds(out, size_ms)
 
 
