@@ -47,3 +47,13 @@ def test_windows_are_put_together_where_their_slots_are(spark, small_tasks, shop
     sliding = slide(shop.behaviors(spark, tables), ["item_id"], F.col("ts") * 1000, 3_600_000, 300_000, [("n", "count", F.lit(1))])
     plan = sliding._jdf.queryExecution().executedPlan().toString()
     assert plan.index("Generate") < plan.index("Exchange")  # the copies made for the windows are not shuffled
+
+
+def test_rows_of_a_large_key_are_not_gathered(spark, small_tasks):
+    path = fresh_dir(spark, "versions")
+    rows = spark.range(200).select(F.lit("large").alias("name"), "id").repartition(4)
+    for first in (0, 100):
+        append_version(rows.withColumn("id", F.col("id") + first).union(spark.createDataFrame([("small", first)], "name string, id long")), path)
+    got = read_latest(spark, path, ["name"])
+    assert_same(rows_of_spark(got), [("large", n) for n in range(100, 300)] + [("small", 100)])
+    assert got.where("name = 'large'").select(F.spark_partition_id()).distinct().count() > 1

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tideline.session import rows_per_bucket
 
 def next_version(spark, path: str) -> int:
     """One more than the highest version stored in a table folder; 1 for a new one."""
@@ -49,11 +50,23 @@ def read_latest(spark, path: str, key_cols: Sequence[str], among: Column | None
     """The rows of the newest version of every key in a versioned table folder.
 
     ``among`` limits the keys; on partition columns it keeps other folders unread.
+    Keys with very many rows are few, so their newest versions are looked up in a small
+    table, and their rows stay spread over the tasks that read them.
     """
     t = spark.read.parquet(path)
     t = t if among is None else t.where(among)
     newest = t.groupBy(*key_cols).agg(F.max("_version").alias("_version"))
-    return t.join(newest, [*key_cols, "_version"]).drop("_version")
+    rows, most = t.count(), rows_per_bucket(spark)
+    large = [] if rows <= most else t.groupBy(*key_cols).agg(F.max("_version").alias("_version"), F.count(F.lit(1)).alias("_rows")) \
+        .where(F.col("_rows") > most).collect()
+    if not large:
+        return t.join(newest, [*key_cols, "_version"]).drop("_version")
+    few = spark.createDataFrame([r[:-1] for r in large], newest.schema)
+    found = t.join(F.broadcast(few), [*key_cols, "_version"])
+    if sum(r["_rows"] for r in large) < rows:
+        rest = t.join(F.broadcast(few.select(*key_cols)), [*key_cols], "left_anti")
+        found = found.unionByName(rest.join(newest, [*key_cols, "_version"]))
+    return found.drop("_version")
 
 
 # Keep spaces around a value, and quote so that commas, quotes and line breaks in it survive.
