@@ -4,10 +4,11 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from tideline.jobs import shop
+from tideline.jobs import live, shop
 from tideline.operators.windows import slide
 from tideline.session import ROWS_PER_BUCKET_CONF, fresh_dir
 from tideline.sources.sinks import append_version, read_latest
+from tideline.sources.tables import read_stream
 
 from .compare import assert_same, rows_of_duck, rows_of_spark
 
@@ -57,3 +58,50 @@ def test_rows_of_a_large_key_are_not_gathered(spark, small_tasks):
     got = read_latest(spark, path, ["name"])
     assert_same(rows_of_spark(got), [("large", n) for n in range(100, 300)] + [("small", 100)])
     assert got.where("name = 'large'").select(F.spark_partition_id()).distinct().count() > 1
+
+
+def shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+@pytest.fixture(params=[1, 8])
+def tasks(spark, request):
+    """With one task nobody has more than an even share; with eight, every user of a small log does."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(request.param))
+    yield request.param
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_visits_of_busy_users_stay_spread(spark, small_tasks, shop_log):
+    tables, con = shop_log
+    assert_same(rows_of_spark(live.shop_visits(spark, tables)), rows_of_duck(con, live.SHOP_VISITS_SQL))
+    out = fresh_dir(spark, "visits")
+    live.shop_visits_stream(read_stream(spark, tables, "behaviors"), out, fresh_dir(spark, "checkpoint"))
+    assert [r.user_id for r in spark.range(12).withColumnRenamed("id", "user_id").where(live.busy_users(spark, out)).collect()] == [0]
+
+
+def odd_log(spark, rows):
+    folder = fresh_dir(spark, "odd-log")
+    spark.createDataFrame(rows, "user_id long, item_id long, behavior string, ts long").withColumn("category_id", F.lit(1)) \
+        .write.parquet(f"{folder}/behaviors.parquet")
+    return folder
+
+
+ODD_ROWS = [(None, 1, "pv", 7200), (None, 1, "pv", 7260), (5, None, "pv", 7200), (5, 2, None, 7260), (5, 3, "pv", 9061),
+            (6, 3, "buy", 7200), (6, 3, "pv", None), (7, 4, "pv", 7200), (7, 4, "pv", 7200)]
+
+
+def test_visits_with_missing_and_repeated_values(spark, tasks):
+    visits = live.shop_visits(spark, odd_log(spark, ODD_ROWS))
+    assert_same(rows_of_spark(visits.withColumns({c: F.unix_seconds(c) for c in ("visit_start", "visit_end")})), [
+        (None, 7200, 7260, 2, 1, False), (5, 7200, 7260, 1, 0, False), (5, 9061, 9061, 1, 1, False),
+        (6, 7200, 7200, 0, 0, True), (6, None, None, 1, 1, False), (7, 7200, 7200, 2, 1, False)])
+    assert live.shop_visits(spark, odd_log(spark, [])).count() == 0
+
+
+def test_visits_take_one_shuffle(spark):
+    out = fresh_dir(spark, "visits")
+    log = odd_log(spark, [(u, 1, "pv", 7200 + u) for u in range(50)])
+    live.shop_visits_stream(read_stream(spark, log, "behaviors"), out, fresh_dir(spark, "checkpoint"))
+    assert shuffles(live.read_shop_visits(spark, out)) == 1
