@@ -4,7 +4,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from tideline.jobs import live, shop
+from tideline.jobs import live, shop, streams
 from tideline.operators.windows import slide
 from tideline.session import ROWS_PER_BUCKET_CONF, fresh_dir
 from tideline.sources.sinks import append_version, read_latest
@@ -105,3 +105,23 @@ def test_visits_take_one_shuffle(spark):
     log = odd_log(spark, [(u, 1, "pv", 7200 + u) for u in range(50)])
     live.shop_visits_stream(read_stream(spark, log, "behaviors"), out, fresh_dir(spark, "checkpoint"))
     assert shuffles(live.read_shop_visits(spark, out)) == 1
+
+
+def test_streamed_counts_are_copied_into_windows_after_the_shuffle(spark, small_tasks, shop_log, monkeypatch):
+    plans = []
+
+    def ranked(windows, n):
+        plans.append(windows._jdf.queryExecution().executedPlan().toString())
+        return shop.top_n_per_window(windows, n)
+
+    monkeypatch.setattr(streams, "top_n_per_window", ranked)
+    tables, con = shop_log
+    assert_same(rows_of_spark(streams.live_hot_items(spark, tables)), rows_of_duck(con, shop.HOT_ITEMS_SQL))
+    assert plans and all(p.index("Generate") < p.index("Exchange hashpartitioning") for p in plans)
+
+
+def test_streamed_hot_items_with_missing_and_repeated_values(spark):
+    log = odd_log(spark, ODD_ROWS)
+    found = rows_of_spark(streams.live_hot_items(spark, log))
+    assert_same(found, rows_of_spark(shop.hot_items(spark, log)))
+    assert {r[2] for r in found} == {None, 1, 3, 4}

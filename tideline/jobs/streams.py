hot_items_stream: shuffle five-minute counts, not their twelve copies

Symptom: Each batch shuffled far more than it read, and ranking the windows spilled to disk.
Evidence: Every stored count was copied into its twelve windows and the copies were shuffled by window: 49.5 million rows and 339 MB for 4.1 million counts.
Fix: The counts are shuffled once by item, and copied into windows and summed in the same task; only each task's top items travel on. The number of tasks follows the number of copies. The changed windows, one row per five minutes of the log, are broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2074 -> 1568 s, shuffle 4.27 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.10 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 906 -> 436 MB; at 6 GB of input CPU 6898 -> 4551 s, shuffle 19.08 -> 5.45 GB, spill 7.36 -> 0.00 GB, read 4.99 -> 5.00 GB, longest task 26 -> 19 s, peak JVM execution memory of a task 1611 -> 436 MB; with hot keys, at 1 GB of input CPU 1794 -> 1444 s, shuffle 3.64 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 806 -> 445 MB.

@@ -125,8 +125,13 @@ def hot_items_stream(stream: DataFrame, counts_path: str, top_path: str, checkpo
         touched = changed.select(ends).distinct()
         # a changed window holds slots up to an hour away, which may lie in the day before or after
         days = sorted({r.day + d for r in changed.select("day").distinct().collect() for d in (-1, 0, 1)})
-        near = read_newest(spark, counts_path, ["day", "slot", "item_id"], F.col("day").isin(days))
-        windows = near.select("item_id", "item_count", ends).join(touched, "end", "left_semi") \
+        among = F.col("day").isin(days)
+        # Counts are shuffled by item and copied into their windows only there, in as many tasks as the copies need.
+        # An item has one count per slot, however often it is viewed.
+        copies = spark.read.parquet(counts_path).where(among).count() * 12
+        tasks = max(spark.sparkContext.defaultParallelism, copies // rows_per_bucket(spark))
+        near = read_newest(spark, counts_path, ["item_id", "slot"], among, near=["item_id"], tasks=tasks)
+        windows = near.select("item_id", "item_count", ends).join(F.broadcast(touched), "end", "left_semi") \
             .groupBy("end", "item_id").agg(F.sum("item_count").alias("item_count")) \
             .select(F.timestamp_seconds(F.col("end") * 300 - 3600).alias("window_start"),
                     F.timestamp_seconds(F.col("end") * 300).alias("window_end"), "item_id", "item_count")

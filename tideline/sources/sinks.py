@@ -158,15 +158,18 @@ def read_below(spark, path: str, batch_id: int) -> DataFrame:
     return spark.read.parquet(path).where(F.col("_batch") < batch_id).drop("_batch", "_attempt")
 
 
-def read_newest(spark, path: str, key_cols: Sequence[str], among: Column | None = None, near: Sequence[str] = ()) -> DataFrame:
+def read_newest(spark, path: str, key_cols: Sequence[str], among: Column | None = None, near: Sequence[str] = (),
+                tasks: int | None = None) -> DataFrame:
     """The rows that each key had in the newest batch holding it; ``among`` limits the keys.
 
     ``near`` names some of the key columns: rows that are equal in these come to one task,
-    so that later steps by these columns need no shuffle of their own.
+    so that later steps by these columns need no shuffle of their own.  ``tasks`` says how many
+    tasks there are, for steps that make many rows of one.
     """
     t = spark.read.parquet(path)
     t = t if among is None else t.where(among)
-    t = t.repartition(*near) if near else t
+    if near:
+        t = t.repartition(*near) if tasks is None else t.repartition(tasks, *near)
     written = F.struct("_batch", "_attempt")
     newest = t.withColumn("_newest", F.max(written).over(Window.partitionBy(*key_cols)))
     return newest.where(F.col("_newest") == written).drop("_newest", "_batch", "_attempt")
