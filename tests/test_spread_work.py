@@ -125,3 +125,18 @@ def test_streamed_hot_items_with_missing_and_repeated_values(spark):
     found = rows_of_spark(streams.live_hot_items(spark, log))
     assert_same(found, rows_of_spark(shop.hot_items(spark, log)))
     assert {r[2] for r in found} == {None, 1, 3, 4}
+
+
+def test_traffic_shuffles_stored_counts_once(spark):
+    out = fresh_dir(spark, "traffic")
+    log = odd_log(spark, [(u, 1, "pv", 7200 * u) for u in range(50)])
+    live.traffic_stream(read_stream(spark, log, "behaviors"), out, fresh_dir(spark, "checkpoint"))
+    plan = live.read_traffic(spark, out)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
+    assert plan.count("Exchange hashpartitioning") == 3  # the others shuffle sums: a row per hour and task at most
+
+
+def test_traffic_with_missing_and_repeated_values(spark):
+    found = rows_of_spark(live.daily_traffic_so_far(spark, odd_log(spark, ODD_ROWS)).selectExpr("day", "hour(window_end) AS hour", "pv", "uv"))
+    # 7200 is ten o'clock in UTC+8: the views without a user are one visitor's, and a view without a time is in no window
+    assert_same(found, [("1970-01-01", n % 24, 6, 3) for n in range(3, 17)])
