@@ -78,7 +78,7 @@ def test_visits_of_busy_users_stay_spread(spark, small_tasks, shop_log):
     assert_same(rows_of_spark(live.shop_visits(spark, tables)), rows_of_duck(con, live.SHOP_VISITS_SQL))
     out = fresh_dir(spark, "visits")
     live.shop_visits_stream(read_stream(spark, tables, "behaviors"), out, fresh_dir(spark, "checkpoint"))
-    assert [r.user_id for r in spark.range(12).withColumnRenamed("id", "user_id").where(live.busy_users(spark, out)).collect()] == [0]
+    assert [r.user_id for r in spark.range(12).withColumnRenamed("id", "user_id").where(live.busy_users(spark, out, 16)).collect()] == [0]
 
 
 def odd_log(spark, rows):
@@ -104,7 +104,9 @@ def test_visits_take_one_shuffle(spark):
     out = fresh_dir(spark, "visits")
     log = odd_log(spark, [(u, 1, "pv", 7200 + u) for u in range(50)])
     live.shop_visits_stream(read_stream(spark, log, "behaviors"), out, fresh_dir(spark, "checkpoint"))
-    assert shuffles(live.read_shop_visits(spark, out)) == 1
+    visits = live.read_shop_visits(spark, out)
+    assert shuffles(visits) == 1
+    assert visits.rdd.getNumPartitions() == 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def test_streamed_counts_are_copied_into_windows_after_the_shuffle(spark, small_tasks, shop_log, monkeypatch):
